@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tubelens.session import materialize
+
 _ROW = "__row"
 _PICK = "__pick"
 
@@ -58,11 +60,14 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
               .withColumn("__pid", F.spark_partition_id())
               .withColumn("__mid", F.monotonically_increasing_id()))
     ranged = ranged.withColumn(
-        "__idx", F.col("__mid") - F.shiftleft(F.col("__pid").cast("bigint"), 33))
+        "__idx", F.col("__mid") - F.shiftleft(F.col("__pid").cast("bigint"), 33)).drop("__mid")
+    # The partition of each row depends on sampled range bounds, so the
+    # numbered rows are fixed by a checkpoint before counting them.
+    ranged = materialize(ranged, "numbered")
     counts = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__pid", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
     # One row per partition: a size bound known before the job runs.
     numbered = ranged.join(F.broadcast(offsets), "__pid")
     return numbered.withColumn(name, (F.col("__off") + F.col("__idx") + 1).cast("bigint")) \
-        .drop("__pid", "__mid", "__idx", "__off")
+        .drop("__pid", "__idx", "__off")

@@ -27,8 +27,11 @@ def parse_counter(col: Column | str) -> Column:
     Plain, decimal and exponent forms of an integer ('12', '12.0', '1e3')
     give that integer; fractional or non-numeric text gives null.
     """
-    value = _c(col).try_cast(_COUNTER_DECIMAL)
-    return F.when(value == F.floor(value), value.try_cast("bigint"))
+    text = _c(col)
+    value = text.try_cast(_COUNTER_DECIMAL)
+    # Plain digits take the cheap integer cast; other forms go through a decimal.
+    return F.coalesce(text.try_cast("bigint"),
+                      F.when(value == F.floor(value), value.try_cast("bigint")))
 
 
 def parse_instant(col: Column | str) -> Column:

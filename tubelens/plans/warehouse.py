@@ -1,8 +1,9 @@
 """The history and star schema built from landed snapshots, layer by layer.
 
-:class:`Warehouse` holds the lazy DataFrames of every layer; each property
-is a plan, not data, so a query touches only the layers it needs and
-Catalyst prunes the columns it does not read.
+:class:`Warehouse` holds the DataFrames of every layer, built on first use,
+so a query touches only the layers it needs. Layers that many later steps
+read (the canonical histories, the ranked channel facts, the current
+ranking) are written once as staged tables; the rest stay lazy plans.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tubelens.operators import canonical, gold, serving, silver
+from tubelens.session import materialize
 from tubelens.sources.tables import read_table
 
 
@@ -45,11 +47,15 @@ class Warehouse:
 
     @cached_property
     def canonical_channels(self) -> DataFrame:
-        return canonical.canonical_channels(self.silver_channels, self.latest_channel_client)
+        return materialize(
+            canonical.canonical_channels(self.silver_channels, self.latest_channel_client),
+            "canonical_channels")
 
     @cached_property
     def canonical_videos(self) -> DataFrame:
-        return canonical.canonical_videos(self.silver_videos, self.latest_channel_client)
+        return materialize(
+            canonical.canonical_videos(self.silver_videos, self.latest_channel_client),
+            "canonical_videos")
 
     # gold
     @cached_property
@@ -66,7 +72,9 @@ class Warehouse:
 
     @cached_property
     def channel_facts(self) -> DataFrame:
-        return gold.channel_facts(self.canonical_channels, self.dim_client, self.top_n)
+        return materialize(
+            gold.channel_facts(self.canonical_channels, self.dim_client, self.top_n),
+            "channel_facts")
 
     @cached_property
     def fact_channel_stats(self) -> DataFrame:
@@ -119,8 +127,9 @@ class Dashboard:
     @cached_property
     def channel_snapshot(self) -> DataFrame:
         t = self.tables
-        return serving.channel_snapshot(t["mart_channel_snapshot"], t["dim_channel"],
-                                        t["mart_channel_growth"])
+        return materialize(serving.channel_snapshot(t["mart_channel_snapshot"], t["dim_channel"],
+                                                    t["mart_channel_growth"]),
+                           "channel_snapshot")
 
     @cached_property
     def focus_channel(self) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC times, adaptive execution (runtime
 # broadcast choice, partition coalescing and skew-join splitting) and ANSI
@@ -63,6 +63,20 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Compute ``df`` once into a Parquet table in the shared folder and read it back.
+
+    Used for layers that several later steps read: without it each reader
+    would re-plan and recompute the whole chain. A written table cuts the
+    lineage, survives the loss of an executor, keeps column pruning and
+    gives the optimizer real sizes for its join choices.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark).rstrip('/')}/staged/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def job_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the shared folder for one run of a write job."""
     root = shared_dir(spark)

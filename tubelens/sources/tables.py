@@ -21,7 +21,21 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     Columns absent from the files read as null; extra columns are ignored.
     The declared schema keeps the scan from sampling files for inference.
     """
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(base_dir, name))
+    df = spark.read.schema(INPUT_TABLES[name]).parquet(table_path(base_dir, name))
+    return spread(df)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Rebalance a scan that yields fewer splits than the cluster has cores.
+
+    A table landed as a few large unsplittable files would otherwise clean
+    its rows in a handful of tasks. Large tables made of many files already
+    have enough splits and are returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_optional(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
