@@ -28,9 +28,9 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
-        return round(value, 9)
+        return float(f"{value:.9g}")
     if isinstance(value, Decimal):
-        return round(float(value), 9)
+        return float(f"{float(value):.9g}")
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)

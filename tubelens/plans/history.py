@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tubelens.operators import canonical, gold, silver
+from tubelens.operators import canonical, gold, serving, silver, trends
 from tubelens.plans._query import query
 from tubelens.plans.warehouse import Warehouse
 from tubelens.sources.tables import read_table
@@ -158,3 +158,58 @@ def mart_channel_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and distinct-snapshot counts of the seven gold tables."""
     return gold.history_summary(_wh(spark, data_dir).gold_tables())
+
+
+@query
+def engagement_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Engagement and cadence of every channel at every snapshot."""
+    return trends.engagement_history(_wh(spark, data_dir).video_facts)
+
+
+@query
+def daily_channel_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscriber and view growth per calendar day."""
+    return trends.daily_channel_growth(_wh(spark, data_dir).fact_channel_stats)
+
+
+@query
+def video_view_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views each video gained between observations, and the hourly rate."""
+    return trends.video_view_growth(_wh(spark, data_dir).fact_video_stats)
+
+
+@query
+def new_video_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First appearance of each video in each client's history."""
+    return trends.new_video_arrivals(_wh(spark, data_dir).canonical_videos)
+
+
+@query
+def top5_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how long each channel stayed in the top five."""
+    return trends.top5_tenure(_wh(spark, data_dir).fact_channel_stats)
+
+
+@query
+def membership_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each channel joined and left each client's watchlist."""
+    return trends.membership_spans(_wh(spark, data_dir).silver_channels)
+
+
+@query
+def snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshots a channel missed while its client was collected."""
+    return trends.snapshot_gaps(_wh(spark, data_dir).silver_channels)
+
+
+@query
+def monetization_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscriber trend per channel and days until the monetization threshold."""
+    return trends.monetization_projection(_wh(spark, data_dir).silver_channels)
+
+
+@query
+def approx_engagement_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate engagement quartiles per client over the whole history."""
+    history = trends.engagement_history(_wh(spark, data_dir).video_facts)
+    return serving.approx_engagement_median(history)
