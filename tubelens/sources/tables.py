@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tubelens.schemas import INPUT_TABLES
@@ -25,6 +26,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spread(df)
 
 
+def read_with_position(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read a table keeping each row's stored position as ``__file`` and ``__row``.
+
+    Some rules break ties by the order in which rows were stored; the file
+    path and the row's index inside its file make that order explicit.
+    """
+    df = spark.read.schema(INPUT_TABLES[name]).parquet(table_path(base_dir, name))
+    return spread(df.select("*", F.col("_metadata.file_path").alias("__file"),
+                            F.col("_metadata.row_index").alias("__row")))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Rebalance a scan that yields fewer splits than the cluster has cores.
 
