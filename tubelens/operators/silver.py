@@ -8,6 +8,8 @@ greatest source name, then the greatest handle, then the whole row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,8 +45,8 @@ def bronze_scan(channel_snapshots: DataFrame) -> DataFrame:
         source_name("client_name", "channel_handle").alias("src"))
 
 
-def clean_channels(channel_snapshots: DataFrame) -> DataFrame:
-    """Typed channel rows plus ``src``; one output row per input row."""
+def clean_channels(channel_snapshots: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed channel rows plus ``src`` (and any ``keep`` columns); one row per input row."""
     c = F.col
     return channel_snapshots.select(
         "client_name", "is_owner", "channel_handle", "channel_id",
@@ -55,6 +57,7 @@ def clean_channels(channel_snapshots: DataFrame) -> DataFrame:
         "uploads_playlist_id",
         parse_instant("ingested_at").alias("ingested_at"),
         source_name("client_name", "channel_handle").alias("src"),
+        *keep,
     )
 
 
@@ -68,8 +71,8 @@ def silver_channels(channel_snapshots: DataFrame) -> DataFrame:
     return silver_channels_with_src(channel_snapshots).select(*SILVER_CHANNEL_COLUMNS)
 
 
-def clean_videos(video_snapshots: DataFrame) -> DataFrame:
-    """Typed video rows plus ``src``; one output row per input row."""
+def clean_videos(video_snapshots: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed video rows plus ``src`` (and any ``keep`` columns); one row per input row."""
     return video_snapshots.select(
         "client_name", "channel_id", "channel_handle", "video_id",
         strip_unicode("video_title").alias("video_title"),
@@ -80,6 +83,7 @@ def clean_videos(video_snapshots: DataFrame) -> DataFrame:
         *[parse_counter(n).alias(n) for n in VIDEO_COUNTERS],
         parse_instant("ingested_at").alias("ingested_at"),
         source_name("client_name", "channel_handle").alias("src"),
+        *keep,
     )
 
 

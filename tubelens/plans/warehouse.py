@@ -20,7 +20,7 @@ from tubelens.sources.tables import read_table
 class Warehouse:
     """Silver, canonical and gold layers over two landed snapshot tables."""
 
-    def __init__(self, channel_snapshots: DataFrame, video_snapshots: DataFrame,
+    def __init__(self, channel_snapshots: DataFrame | None, video_snapshots: DataFrame | None,
                  top_n: int = gold.TOP_N):
         self.channel_snapshots = channel_snapshots
         self.video_snapshots = video_snapshots
@@ -31,6 +31,15 @@ class Warehouse:
         return cls(read_table(spark, data_dir, "channel_snapshots"),
                    read_table(spark, data_dir, "video_snapshots"), **kwargs)
 
+    @classmethod
+    def from_silver(cls, silver_channels: DataFrame, silver_videos: DataFrame,
+                    **kwargs) -> Warehouse:
+        """A warehouse over an already stored silver history (with ``src``)."""
+        wh = cls(None, None, **kwargs)
+        wh.__dict__["silver_channels"] = silver_channels
+        wh.__dict__["silver_videos"] = silver_videos
+        return wh
+
     # silver
     @cached_property
     def silver_channels(self) -> DataFrame:
