@@ -18,6 +18,7 @@ so readers never see a mix of old and new tables.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,6 +118,27 @@ class Lake:
         staged = self._stage(merged.repartition(SNAPSHOT_DATE), f"silver-{table}")
         staged.write.mode("overwrite").partitionBy(SNAPSHOT_DATE).parquet(self.path("silver", table))
 
+    def merge_silver(self, table: str, rows: DataFrame, key: list[str],
+                     pick: Callable[[DataFrame], DataFrame]) -> None:
+        """Fold rows into a silver table with an order-independent pick per key.
+
+        ``pick`` reduces rows to one per key (the same rule the batch history
+        uses), applied to the stored rows of the touched snapshot dates
+        together with the new ones; so any arrival order and any replay end
+        in the same table.
+        """
+        new = rows.withColumn(SNAPSHOT_DATE, F.to_date("ingested_at"))
+        current = self.read("silver", table)
+        if current is None:
+            merged = pick(new.drop(SNAPSHOT_DATE))
+        else:
+            dates = new.select(SNAPSHOT_DATE).distinct()
+            touched = current.join(dates, SNAPSHOT_DATE, "left_semi").drop(SNAPSHOT_DATE)
+            merged = pick(touched.unionByName(new.drop(SNAPSHOT_DATE).select(*touched.columns)))
+        merged = merged.withColumn(SNAPSHOT_DATE, F.to_date("ingested_at"))
+        staged = self._stage(merged.repartition(SNAPSHOT_DATE), f"silver-{table}")
+        staged.write.mode("overwrite").partitionBy(SNAPSHOT_DATE).parquet(self.path("silver", table))
+
     def silver(self, table: str) -> DataFrame | None:
         df = self.read("silver", table)
         return None if df is None else df.drop(SNAPSHOT_DATE)
