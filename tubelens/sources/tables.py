@@ -16,6 +16,16 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+# Columns a table is spread by when its scan has too few splits: a prefix of
+# the key its first aggregation groups on, so that aggregation needs no
+# further shuffle.
+SPREAD_KEYS = {
+    "channel_snapshots": ["client_name", "channel_id"],
+    "video_snapshots": ["client_name", "video_id"],
+    "call_envelopes": ["run_id", "client_name", "endpoint", "resource", "page"],
+}
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema.
 
@@ -23,7 +33,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     The declared schema keeps the scan from sampling files for inference.
     """
     df = spark.read.schema(INPUT_TABLES[name]).parquet(table_path(base_dir, name))
-    return spread(df)
+    return spread(df, SPREAD_KEYS.get(name, ()))
 
 
 def read_with_position(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -33,20 +43,23 @@ def read_with_position(spark: SparkSession, base_dir: str, name: str) -> DataFra
     path and the row's index inside its file make that order explicit.
     """
     df = spark.read.schema(INPUT_TABLES[name]).parquet(table_path(base_dir, name))
-    return spread(df.select("*", F.col("_metadata.file_path").alias("__file"),
-                            F.col("_metadata.row_index").alias("__row")))
+    return df.select("*", F.col("_metadata.file_path").alias("__file"),
+                     F.col("_metadata.row_index").alias("__row"))
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, keys=()) -> DataFrame:
     """Rebalance a scan that yields fewer splits than the cluster has cores.
 
     A table landed as a few large unsplittable files would otherwise clean
-    its rows in a handful of tasks. Large tables made of many files already
-    have enough splits and are returned unchanged, without a shuffle.
+    its rows in a handful of tasks. The rows are hash-partitioned by
+    ``keys``, which the later per-key aggregation then reuses. Large tables
+    made of many files already have enough splits and are returned
+    unchanged, without a shuffle. Tables without keys are small and stay
+    as they are.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    if keys and df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *keys)
     return df
 
 
