@@ -215,6 +215,17 @@ def posting_cadence(video_fact: DataFrame, newest: DataFrame) -> DataFrame:
                                                            "videos_per_week")
 
 
+def snapshot_rows(fact_channel: DataFrame, dims_channel: DataFrame,
+                  video_fact: DataFrame) -> DataFrame:
+    """Rows of the snapshot mart without their global position."""
+    newest = newest_time(fact_channel)
+    latest = at_newest(fact_channel, newest).select(*FACT_CHANNEL_COLUMNS)
+    metrics = newest_video_metrics(video_fact, newest)
+    mart = latest.join(dims_channel.select("channel_id", "channel_title"), "channel_id", "left") \
+        .join(metrics, ["client_id", "channel_id"], "left")
+    return mart.select(*SNAPSHOT_MART_COLUMNS[:-1])
+
+
 def mart_channel_snapshot(fact_channel: DataFrame, dims_channel: DataFrame,
                           video_fact: DataFrame) -> DataFrame:
     """Newest ranking of every watchlist with title, engagement and cadence.
@@ -222,11 +233,7 @@ def mart_channel_snapshot(fact_channel: DataFrame, dims_channel: DataFrame,
     ``position`` orders the whole mart by client, rank (nulls last) and
     channel. Rates are null for a channel without videos at that snapshot.
     """
-    newest = newest_time(fact_channel)
-    latest = at_newest(fact_channel, newest).select(*FACT_CHANNEL_COLUMNS)
-    metrics = newest_video_metrics(video_fact, newest)
-    mart = latest.join(dims_channel.select("channel_id", "channel_title"), "channel_id", "left") \
-        .join(metrics, ["client_id", "channel_id"], "left")
+    mart = snapshot_rows(fact_channel, dims_channel, video_fact)
     positioned = global_position(
         mart, [F.col("client_id").asc(), F.col("rank").asc_nulls_last(), F.col("channel_id").asc()])
     return positioned.select(*SNAPSHOT_MART_COLUMNS)

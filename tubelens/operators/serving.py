@@ -46,7 +46,8 @@ def channel_snapshot(mart_snapshot: DataFrame, dims_channel: DataFrame,
                                 "channel_published_at")
     deltas = growth.select("client_id", "channel_id", "ingested_at", "delta_subscribers",
                            "delta_views", "rank_delta", "movement", "status_top5")
-    joined = mart_snapshot.drop("position") \
+    rows = mart_snapshot.drop("position") if "position" in mart_snapshot.columns else mart_snapshot
+    joined = rows \
         .join(attrs, "channel_id", "left") \
         .join(deltas, ["client_id", "channel_id", "ingested_at"], "left")
     w = Window.partitionBy("client_id").orderBy(F.col("rank").asc_nulls_last(), "channel_id")

@@ -131,7 +131,22 @@ class Dashboard:
 
     @classmethod
     def from_warehouse(cls, warehouse: Warehouse) -> Dashboard:
-        return cls(warehouse.gold_tables())
+        """Serving views straight from a warehouse's plans.
+
+        The snapshot mart is taken without its whole-mart position, which
+        the serving views replace by a position within each client.
+        """
+        w = warehouse
+        return cls({
+            "dim_client": w.dim_client,
+            "dim_channel": w.dim_channel,
+            "dim_video": w.dim_video,
+            "fact_channel_stats": w.fact_channel_stats,
+            "fact_video_stats": w.fact_video_stats,
+            "mart_channel_growth": w.mart_channel_growth,
+            "mart_channel_snapshot": gold.snapshot_rows(w.fact_channel_stats, w.dim_channel,
+                                                        w.video_facts),
+        })
 
     @cached_property
     def channel_snapshot(self) -> DataFrame:
