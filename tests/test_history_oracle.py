@@ -38,3 +38,20 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, folder, name, sql):
     data_dir = f"{data_root}/{folder}"
     assert_same(getattr(H, name)(spark, data_dir), duck(data_dir), sql)
+
+
+def test_coercion_rejects(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    assert_same(H.coercion_rejects(spark, data_dir), duck(data_dir), S.COERCION_REJECTS_SQL)
+
+
+@pytest.mark.parametrize("name,sql", [("gold_refresh", S.GOLD_REFRESH_SQL),
+                                      ("gold_load", S.GOLD_LOAD_SQL)])
+def test_gold_jobs(spark, sf_small, name, sql):
+    from tubelens.plans import jobs
+    assert_same(getattr(jobs, name)(spark, sf_small), duck(sf_small), sql)
+
+
+def test_stream_snapshots(spark, sf_small):
+    from tubelens.streaming import snapshots
+    assert_same(snapshots.stream_snapshots(spark, sf_small), duck(sf_small), S.STREAM_SNAPSHOTS_SQL)

@@ -37,3 +37,27 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, folder, module, name, sql):
     data_dir = f"{data_root}/{folder}"
     assert_same(getattr(module, name)(spark, data_dir), duck(data_dir), sql)
+
+
+WRITE_CASES = [
+    ("land_collected_runs", S.LAND_COLLECTED_RUNS_SQL),
+    ("telemetry_append", S.TELEMETRY_APPEND_SQL),
+    ("streaming_call_log", S.STREAMING_CALL_LOG_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", WRITE_CASES, ids=[c[0] for c in WRITE_CASES])
+def test_jobs_match_reference_sql(spark, data_root, name, sql):
+    import importlib
+    data_dir = f"{data_root}/sf0.01"
+    module = {"streaming_call_log": "tubelens.streaming.calls"}.get(name, "tubelens.plans.jobs")
+    assert_same(getattr(importlib.import_module(module), name)(spark, data_dir), duck(data_dir), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,sql", [("bronze_videos", S.BRONZE_VIDEOS_SQL),
+                                      ("bronze_land", S.BRONZE_LAND_SQL)],
+                         ids=["bronze_videos", "bronze_land"])
+def test_landing_matches_reference_sql(spark, data_root, folder, name, sql):
+    data_dir = f"{data_root}/{folder}"
+    assert_same(getattr(C, name)(spark, data_dir), duck(data_dir), sql)

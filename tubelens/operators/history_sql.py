@@ -269,3 +269,35 @@ UNION ALL SELECT 'fact_channel_stats', count(*), count(DISTINCT ingested_at) FRO
 UNION ALL SELECT 'fact_video_stats', count(*), count(DISTINCT ingested_at) FROM fact_vid
 UNION ALL SELECT 'mart_channel_growth', count(*), count(DISTINCT ingested_at) FROM growth
 UNION ALL SELECT 'mart_channel_snapshot', count(*), count(DISTINCT ingested_at) FROM mart_snapshot""")
+
+STREAM_SNAPSHOTS_SQL = SILVER_CHANNELS_SQL
+
+
+def _rejects(table: str, source: str, checks: list[tuple[str, str]]) -> str:
+    return "\n  UNION ALL\n  ".join(
+        f"SELECT '{table}' AS table_name, '{col}' AS column_name, {col} AS raw, "
+        f"{col} IS NOT NULL AND {cleaned} IS NULL AS rejected FROM {source}"
+        for col, cleaned in checks)
+
+
+COERCION_REJECTS_SQL = f"""SELECT table_name, column_name, count(*) AS rejected_rows,
+  min(raw) AS example
+FROM (
+  {_rejects('channels', 'channel_snapshots', [(c, counter(c)) for c in ('view_count', 'subscriber_count', 'video_count')] + [(c, instant(c)) for c in ('channel_published_at', 'ingested_at')])}
+  UNION ALL
+  {_rejects('videos', 'video_snapshots', [(c, counter(c)) for c in ('view_count', 'like_count', 'favorite_count', 'comment_count')] + [(c, instant(c)) for c in ('video_published_at', 'ingested_at')] + [('video_duration', duration('video_duration'))])})
+WHERE rejected GROUP BY table_name, column_name"""
+
+GOLD_REFRESH_SQL = _q(GOLD_CTES, """
+SELECT 'dim_client' AS table_name, count(*) AS row_count FROM dim_client_t
+UNION ALL SELECT 'dim_channel', count(*) FROM dim_channel_t
+UNION ALL SELECT 'dim_video', count(*) FROM dim_video_t
+UNION ALL SELECT 'fact_channel_stats', count(*) FROM fact_ch
+UNION ALL SELECT 'fact_video_stats', count(*) FROM fact_vid
+UNION ALL SELECT 'mart_channel_growth', count(*) FROM growth
+UNION ALL SELECT 'mart_channel_snapshot', count(*) FROM mart_snapshot""")
+
+GOLD_LOAD_SQL = f"""SELECT table_name, row_count,
+  table_name IN ('dim_channel', 'dim_client', 'fact_channel_stats', 'mart_channel_growth',
+                 'mart_channel_snapshot') AS required
+FROM ({GOLD_REFRESH_SQL})"""

@@ -221,3 +221,94 @@ LAYER_GROWTH_SERIES_SQL = f"""WITH {CAPTURES_CTE}
 SELECT cap_at AS captured_at_utc, layer, table_name, row_count,
   row_count - lag(row_count) OVER (PARTITION BY layer, table_name ORDER BY cap_at, pos) AS row_delta
 FROM caps"""
+
+
+def _bronze_channel_columns(alias: str) -> str:
+    j = f"{alias}.body"
+    return f"""json_extract_string({j}, '$.items[0].id') AS channel_id,
+  json_extract_string({j}, '$.items[0].snippet.title') AS channel_title,
+  json_extract_string({j}, '$.items[0].snippet.publishedAt') AS channel_published_at,
+  json_extract_string({j}, '$.items[0].snippet.country') AS channel_country,
+  json_extract_string({j}, '$.items[0].statistics.viewCount') AS view_count,
+  json_extract_string({j}, '$.items[0].statistics.subscriberCount') AS subscriber_count,
+  json_extract_string({j}, '$.items[0].statistics.videoCount') AS video_count,
+  json_extract_string({j}, '$.items[0].contentDetails.relatedPlaylists.uploads')
+    AS uploads_playlist_id"""
+
+
+LANDING_CTES = PLAYLIST_CTES + f""",
+bch AS (
+  SELECT l.run_id, l.client_name,
+         EXISTS (SELECT 1 FROM watchlists w WHERE w.cliente = l.client_name
+                 AND w.meu_canal = l.resource) AS is_owner,
+         l.resource AS channel_handle, {_bronze_channel_columns('l')}, l.ingested_at
+  FROM lookups l WHERE found),
+vpages AS (SELECT * FROM flagged WHERE endpoint = 'videos.list'),
+healthy AS (
+  SELECT run_id, client_name, resource FROM vpages GROUP BY run_id, client_name, resource
+  HAVING bool_and(ok)),
+vitems AS (
+  SELECT p.run_id, p.client_name, p.resource, p.page, u.idx, u.item
+  FROM vpages p SEMI JOIN healthy h USING (run_id, client_name, resource),
+  LATERAL (SELECT unnest(arr) AS item, generate_subscripts(arr, 1) - 1 AS idx
+           FROM (SELECT CAST(json_extract(p.body, '$.items') AS JSON[]) AS arr)) u),
+vfirst AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, client_name, resource, video_id
+                                 ORDER BY page, idx) AS rn
+    FROM (SELECT *, json_extract_string(item, '$.id') AS video_id FROM vitems)
+    WHERE video_id IS NOT NULL) WHERE rn = 1),
+bvid AS (
+  SELECT c.run_id, c.client_name, c.channel_id, c.channel_handle, f.video_id,
+         json_extract_string(f.item, '$.snippet.title') AS video_title,
+         json_extract_string(f.item, '$.snippet.publishedAt') AS video_published_at,
+         json_extract_string(f.item, '$.contentDetails.duration') AS video_duration,
+         json_extract_string(f.item, '$.contentDetails.definition') AS video_definition,
+         json_extract_string(f.item, '$.statistics.viewCount') AS view_count,
+         json_extract_string(f.item, '$.statistics.likeCount') AS like_count,
+         json_extract_string(f.item, '$.statistics.favoriteCount') AS favorite_count,
+         json_extract_string(f.item, '$.statistics.commentCount') AS comment_count,
+         c.ingested_at
+  FROM vfirst f
+  JOIN playlist_ids p ON p.run_id = f.run_id AND p.client_name = f.client_name
+                     AND p.video_id = f.video_id
+  JOIN bch c ON c.run_id = f.run_id AND c.client_name = f.client_name
+            AND c.channel_id = f.resource AND c.uploads_playlist_id = p.playlist_id),
+positions AS (
+  SELECT cliente AS client_name, canais[i] AS channel_handle, max(i) AS pos
+  FROM watchlists, range(1, coalesce(len(canais), 0) + 1) AS r(i) GROUP BY ALL),
+kept AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, client_name, slug
+                                 ORDER BY pos DESC NULLS LAST, channel_handle DESC) AS rn
+    FROM (SELECT b.*, p.pos, lower(regexp_replace(b.channel_handle, '^@+', '')) AS slug
+          FROM bch b LEFT JOIN positions p USING (client_name, channel_handle))) WHERE rn = 1),
+kept_videos AS (
+  SELECT v.* FROM bvid v SEMI JOIN kept k USING (run_id, client_name, channel_handle))"""
+
+BRONZE_VIDEOS_SQL = f"WITH {LANDING_CTES}\nSELECT * FROM bvid"
+
+BRONZE_LAND_SQL = f"""WITH {LANDING_CTES}
+SELECT run_id, client_name, channel_handle, channel_id,
+  client_name || '__' || slug || '.parquet' AS src FROM kept"""
+
+LAND_COLLECTED_RUNS_SQL = f"""WITH {LANDING_CTES}
+SELECT r.run_id, r.ingested_at, coalesce(c.n, 0) AS channel_rows, coalesce(v.n, 0) AS video_rows,
+  coalesce(f.n, 0) AS failures
+FROM (SELECT run_id, max(ingested_at) AS ingested_at FROM call_envelopes GROUP BY run_id) r
+LEFT JOIN (SELECT run_id, count(*) AS n FROM kept GROUP BY run_id) c USING (run_id)
+LEFT JOIN (SELECT run_id, count(*) AS n FROM kept_videos GROUP BY run_id) v USING (run_id)
+LEFT JOIN (SELECT run_id, count(*) AS n FROM failures GROUP BY run_id) f USING (run_id)"""
+
+STREAMING_CALL_LOG_SQL = API_CALL_LOG_SQL
+
+TELEMETRY_APPEND_SQL = f"""WITH {OUTCOME_CTES},
+st AS (
+  SELECT run_id,
+         CASE WHEN successful_channels = 0 THEN 'error'
+              WHEN failed_channels = 0 AND failed_video_channels = 0 AND api_errors = 0
+                   AND pipeline_errors = 0 THEN 'success' ELSE 'partial' END AS status
+  FROM counters)
+SELECT run_id, status, 'new' AS source FROM st
+UNION ALL
+SELECT run_id, status, 'history' FROM run_history WHERE run_id NOT IN (SELECT run_id FROM st)"""
