@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 # Unicode White_Space characters: tab, line feed, vertical tab, form feed,
 # carriage return, space, next line, no-break space, ogham space mark, the
-# en quad to hair space block, line and paragraph separators, narrow
-# no-break space, medium mathematical space and ideographic space.
-# The syntax is shared by Java regex and RE2.
-UNICODE_SPACE = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-
-STRIP_PATTERN = rf"\A{UNICODE_SPACE}+|{UNICODE_SPACE}+\z"
+# en quad to hair space block (U+2000 to U+200A), line and paragraph
+# separators, narrow no-break space, medium mathematical space and
+# ideographic space.
+UNICODE_SPACE_CODES = [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0x85, 0xA0, 0x1680,
+                       *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+UNICODE_SPACES = "".join(chr(c) for c in UNICODE_SPACE_CODES)
 
 
 def strip_unicode(col: Column | str) -> Column:
     """Remove leading and trailing Unicode whitespace; inner text stays."""
-    return F.regexp_replace(_c(col), STRIP_PATTERN, "")
+    return F.btrim(_c(col), F.lit(UNICODE_SPACES))
 
 
 def handle_slug(handle: Column | str) -> Column:

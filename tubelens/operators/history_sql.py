@@ -9,7 +9,7 @@ grouped ``max`` over a struct matches ``ORDER BY ... DESC NULLS LAST``.
 from __future__ import annotations
 
 from tubelens.functions.parse import DURATION_PATTERN, INSTANT_PATTERN
-from tubelens.functions.text import STRIP_PATTERN
+from tubelens.functions.text import UNICODE_SPACE_CODES
 
 _DURATION = DURATION_PATTERN.replace(r"\A", "").replace(r"\z", "")
 _INSTANT = INSTANT_PATTERN.replace(r"\A", "").replace(r"\z", "")
@@ -32,8 +32,11 @@ def duration(col: str) -> str:
             f"THEN {parts[0]} * 3600 + {parts[1]} * 60 + {parts[2]} END)")
 
 
+_SPACES_SQL = " || ".join(f"chr({c})" for c in UNICODE_SPACE_CODES)
+
+
 def strip(col: str) -> str:
-    return f"regexp_replace({col}, '{STRIP_PATTERN}', '', 'g')"
+    return f"trim({col}, {_SPACES_SQL})"
 
 
 def src(client: str, handle: str) -> str:
