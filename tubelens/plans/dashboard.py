@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tubelens.operators import serving
+from tubelens.operators import serving, telemetry
 from tubelens.plans._query import query
 from tubelens.plans.warehouse import Dashboard, Warehouse
+from tubelens.sources.lake import GoldLoadError
+from tubelens.sources.tables import read_optional
 
 
 def _dash(spark: SparkSession, data_dir: str) -> Dashboard:
@@ -100,7 +102,50 @@ def engagement_vs_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.engagement_vs_median(_dash(spark, data_dir).channel_snapshot)
 
 
+DASHBOARD_REFRESH_SCHEMA = ("client_id bigint, client_name string, watchlist_size bigint, "
+                            "focus_channel_id string, compared bigint, leader_channel_id string, "
+                            "snapshot_at timestamp")
+
+
+def serve(spark: SparkSession, tables: dict[str, DataFrame]) -> Dashboard:
+    """Register the serving views of a set of gold tables and return them."""
+    dash = Dashboard(tables)
+    views = {
+        "channel_snapshot": dash.channel_snapshot,
+        "focus_channel": dash.focus_channel,
+        "comparison_set": dash.comparison_set,
+        "channel_history": dash.channel_history,
+        "latest_videos": dash.latest_videos,
+        "top_videos": serving.top_videos(dash.latest_videos),
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return dash
+
+
+def serve_operations(spark: SparkSession, data_dir: str) -> None:
+    """Register the operations views, which do not depend on gold."""
+    runs = telemetry.telemetry_load(read_optional(spark, data_dir, "run_history"))
+    runs.createOrReplaceTempView("pipeline_runs")
+    telemetry.latest_run_health(runs).createOrReplaceTempView("latest_run_health")
+    telemetry.recent_runs(runs).createOrReplaceTempView("recent_runs")
+    telemetry.data_freshness(runs).createOrReplaceTempView("data_freshness")
+
+
 @query
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-client headline rows of one dashboard refresh."""
-    return _dash(spark, data_dir).dashboard_refresh
+    """Per-client headline rows of one dashboard refresh over published gold.
+
+    Silver and gold are built from the landed tables and published, then
+    loaded back with the gold checks. The operations views are registered
+    first, so they are served even when gold cannot be loaded; the headline
+    is then empty.
+    """
+    from tubelens.plans.jobs import build_layers
+    serve_operations(spark, data_dir)
+    lake = build_layers(spark, data_dir)
+    try:
+        tables = lake.load_gold()
+    except GoldLoadError:
+        return spark.createDataFrame([], DASHBOARD_REFRESH_SCHEMA)
+    return serve(spark, tables).dashboard_refresh

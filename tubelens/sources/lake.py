@@ -92,9 +92,10 @@ class Lake:
     # bronze
     def land_bronze(self, channels: DataFrame, videos: DataFrame) -> None:
         """Write each run's landed rows; landing a run again replaces its folder."""
+        # Spread by (run, client): a run holds every client's rows, so one task
+        # per run would not scale, while one client's rows of a run are bounded.
         for name, rows in (("channels", channels), ("videos", videos)):
-            ordered = rows.repartition("run_id").sortWithinPartitions("src" if "src" in rows.columns
-                                                                      else "client_name")
+            ordered = rows.repartition("run_id", "client_name").sortWithinPartitions("run_id", "src")
             ordered.write.mode("overwrite").partitionBy("run_id").parquet(self.path("bronze", name))
 
     # silver
@@ -115,7 +116,14 @@ class Lake:
             touched = current.join(dates, SNAPSHOT_DATE, "left_semi")
             kept = touched.join(new.select(*key), key, "left_anti")
             merged = kept.unionByName(new.select(*kept.columns))
-        staged = self._stage(merged.repartition(SNAPSHOT_DATE), f"silver-{table}")
+        self._replace_dates(merged, table)
+
+    def _replace_dates(self, merged: DataFrame, table: str) -> None:
+        """Stage merged rows, then overwrite exactly the snapshot dates they cover.
+
+        Rows are spread by (date, client) so that no task holds a whole day.
+        """
+        staged = self._stage(merged.repartition(SNAPSHOT_DATE, "client_name"), f"silver-{table}")
         staged.write.mode("overwrite").partitionBy(SNAPSHOT_DATE).parquet(self.path("silver", table))
 
     def merge_silver(self, table: str, rows: DataFrame, key: list[str],
@@ -135,9 +143,7 @@ class Lake:
             dates = new.select(SNAPSHOT_DATE).distinct()
             touched = current.join(dates, SNAPSHOT_DATE, "left_semi").drop(SNAPSHOT_DATE)
             merged = pick(touched.unionByName(new.drop(SNAPSHOT_DATE).select(*touched.columns)))
-        merged = merged.withColumn(SNAPSHOT_DATE, F.to_date("ingested_at"))
-        staged = self._stage(merged.repartition(SNAPSHOT_DATE), f"silver-{table}")
-        staged.write.mode("overwrite").partitionBy(SNAPSHOT_DATE).parquet(self.path("silver", table))
+        self._replace_dates(merged.withColumn(SNAPSHOT_DATE, F.to_date("ingested_at")), table)
 
     def silver(self, table: str) -> DataFrame | None:
         df = self.read("silver", table)
@@ -181,5 +187,11 @@ class Lake:
     def append_calls(self, calls: DataFrame, key: list[str]) -> None:
         """Append call log rows not stored yet; replays add nothing."""
         current = self.read("telemetry", "api_calls")
-        fresh = calls if current is None else calls.join(current.select(*key), key, "left_anti")
+        if current is None:
+            fresh = calls
+        else:
+            # Only the stored partitions of the runs at hand can hold these calls.
+            runs = calls.select("run_id").distinct()
+            stored = current.join(runs, "run_id", "left_semi").select(*key)
+            fresh = calls.join(stored, key, "left_anti")
         fresh.write.mode("append").partitionBy("run_id").parquet(self.path("telemetry", "api_calls"))
