@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tubelens.functions import duration_seconds, parse_counter, round_ratio_half_even
-from tubelens.operators import gold, serving, telemetry
+from tubelens.operators import serving, telemetry
 from tubelens.plans.warehouse import Dashboard, Warehouse
 from tubelens.schemas import CALL_ENVELOPES, CHANNEL_SNAPSHOTS, LAYER_CAPTURES, VIDEO_SNAPSHOTS
 from tubelens.sources import watchlists as wl
@@ -227,3 +227,22 @@ def test_partial_retry_replaces_only_its_keys(spark, scratch):
     lake.upsert_silver("channels", retry, key)
     got = {r.channel_id: r.subscriber_count for r in lake.silver("channels").collect()}
     assert got == {"a": 1, "b": 3}
+
+
+def test_json_configuration(spark, scratch):
+    # Made-up configuration file with one complete and one partial entry.
+    path = f"{scratch}/watchlists.json"
+    with open(path, "w", encoding="utf-8") as f:
+        json.dump({"clientes": [
+            {"cliente": "Ateliê Um", "meu_canal": "@Own", "canais": ["@Own", "@other", " @sp "]},
+            {"cliente": "Dois"}]}, f, ensure_ascii=False)
+    entries = wl.read_watchlists_json(spark, path)
+    scanned = {r.client_name: (r.owner_handle, r.handle_count)
+               for r in wl.watchlist_scan(entries).collect()}
+    assert scanned == {"Ateliê Um": ("@Own", 3), "Dois": (None, 0)}
+    members = [(r.position, r.channel_handle, r.is_owner)
+               for r in wl.watchlist_members(entries).orderBy("position").collect()]
+    assert members == [(1, "@Own", True), (2, "@other", False), (3, " @sp ", False)]
+    with open(f"{scratch}/empty.json", "w", encoding="utf-8") as f:
+        json.dump({}, f)
+    assert wl.read_watchlists_json(spark, f"{scratch}/empty.json").count() == 0
