@@ -48,14 +48,20 @@ def parsed_ok(parsed: str) -> F.Column:
     return F.col(parsed).isNotNull() & F.col(f"{parsed}.{_CORRUPT}").isNull()
 
 
-def call_outcomes(envelopes: DataFrame, endpoint: str | None = None) -> DataFrame:
+OUTCOME_COLUMNS = ["ingested_at", "http_status", "error_message", "body"]
+
+
+def call_outcomes(envelopes: DataFrame, endpoint: str | None = None,
+                  columns: list[str] = OUTCOME_COLUMNS) -> DataFrame:
     """The latest envelope of every call key, with its parsed call time.
 
     Grouping by the call key also drops redelivered copies. Equal call
-    times fall back to comparing the whole envelope, so the pick is stable.
+    times fall back to comparing the kept columns, so the pick is stable.
+    Only ``columns`` travel with the key, so a caller that needs no
+    response text does not read it.
     """
     calls = envelopes if endpoint is None else envelopes.where(F.col("endpoint") == endpoint)
-    calls = calls.withColumn("__called", parse_instant("called_at"))
+    calls = calls.select(*CALL_KEY, *columns, parse_instant("called_at").alias("__called"))
     return last_per_key(calls, CALL_KEY, ["__called"])
 
 

@@ -73,7 +73,7 @@ def _failed_call() -> F.Column:
 
 def run_counters(envelopes: DataFrame) -> DataFrame:
     """Per-run counts of requested, collected and failed channels and calls."""
-    outcomes = call_outcomes(envelopes).select(*CALL_KEY, "http_status")
+    outcomes = call_outcomes(envelopes, columns=["http_status"])
     calls = outcomes.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("api_calls"),
         F.count_if(_failed_call()).alias("api_errors"))
@@ -121,7 +121,7 @@ def run_error_digest(envelopes: DataFrame, counters: DataFrame) -> DataFrame:
     Spark limits before the shuffle; so a run with very many failures never
     gathers all of them in one task.
     """
-    outcomes = call_outcomes(envelopes)
+    outcomes = call_outcomes(envelopes, columns=["http_status", "error_message"])
     api = outcomes.where(_failed_call()).select(
         "run_id", F.col("__called").alias("__at"), F.lit("api").alias("__stage"), "resource",
         F.concat(F.col("resource"), F.lit(": "),
