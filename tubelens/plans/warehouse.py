@@ -60,10 +60,20 @@ class Warehouse:
             canonical.canonical_channels(self.silver_channels, self.latest_channel_client),
             "canonical_channels")
 
+    @cached_property
+    def channel_owners(self) -> DataFrame:
+        """Each channel's latest client, read off the staged canonical channel history.
+
+        Every canonical row of a channel carries that client, so this avoids
+        recomputing the channel history inside the video job.
+        """
+        return self.canonical_channels.select("channel_id", "client_name", "is_owner") \
+            .dropDuplicates(["channel_id"])
+
     @cached_property
     def canonical_videos(self) -> DataFrame:
         return materialize(
-            canonical.canonical_videos(self.silver_videos, self.latest_channel_client),
+            canonical.canonical_videos(self.silver_videos, self.channel_owners),
             "canonical_videos")
 
     # gold
