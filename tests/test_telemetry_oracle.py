@@ -61,3 +61,10 @@ def test_jobs_match_reference_sql(spark, data_root, name, sql):
 def test_landing_matches_reference_sql(spark, data_root, folder, name, sql):
     data_dir = f"{data_root}/{folder}"
     assert_same(getattr(C, name)(spark, data_dir), duck(data_dir), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_snapshot_upsert_matches_reference_sql(spark, data_root, folder):
+    from tubelens.plans import jobs
+    data_dir = f"{data_root}/{folder}"
+    assert_same(jobs.snapshot_upsert(spark, data_dir), duck(data_dir), S.SNAPSHOT_UPSERT_SQL)

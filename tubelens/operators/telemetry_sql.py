@@ -312,3 +312,42 @@ st AS (
 SELECT run_id, status, 'new' AS source FROM st
 UNION ALL
 SELECT run_id, status, 'history' FROM run_history WHERE run_id NOT IN (SELECT run_id FROM st)"""
+
+
+def _snapshot_upsert_sql() -> str:
+    from tubelens.operators.history_sql import SILVER_CTES, src, strip, counter
+    cols = ["client_name", "is_owner", "channel_handle", "channel_id", "channel_title",
+            "channel_published_at", "channel_country", "view_count", "subscriber_count",
+            "video_count", "uploads_playlist_id", "ingested_at", "src"]
+    rest = ", ".join(f"{c} DESC NULLS LAST" for c in cols)
+    return f"""WITH {SILVER_CTES},
+{LANDING_CTES},
+applied AS (
+  SELECT run_id, max({instant('called_at')}) AS applied FROM call_envelopes GROUP BY run_id),
+new_clean AS (
+  SELECT k.client_name, k.is_owner, k.channel_handle, k.channel_id,
+         {strip('k.channel_title')} AS channel_title,
+         {instant('k.channel_published_at')} AS channel_published_at,
+         coalesce(upper(k.channel_country), 'UNKNOWN') AS channel_country,
+         {counter('k.view_count')} AS view_count,
+         {counter('k.subscriber_count')} AS subscriber_count,
+         {counter('k.video_count')} AS video_count,
+         k.uploads_playlist_id, {instant('k.ingested_at')} AS ingested_at,
+         {src('k.client_name', 'k.channel_handle')} AS src, a.applied
+  FROM kept k JOIN applied a USING (run_id)),
+new_pick AS (
+  SELECT * EXCLUDE (rn, applied) FROM (
+    SELECT *, row_number() OVER (PARTITION BY client_name, channel_id, ingested_at
+                                 ORDER BY applied DESC NULLS LAST, src DESC, channel_handle DESC,
+                                          {rest}) AS rn
+    FROM new_clean) WHERE rn = 1),
+merged AS (
+  SELECT s.* FROM silver_ch s
+  WHERE NOT EXISTS (SELECT 1 FROM new_pick n WHERE n.client_name = s.client_name
+                    AND n.channel_id = s.channel_id AND n.ingested_at = s.ingested_at)
+  UNION ALL SELECT * FROM new_pick)
+SELECT client_name, channel_id, ingested_at, channel_handle, subscriber_count, view_count,
+  video_count, channel_title, is_owner FROM merged"""
+
+
+SNAPSHOT_UPSERT_SQL = _snapshot_upsert_sql()
