@@ -25,6 +25,7 @@ CASES = [
     ("fact_video_stats", S.FACT_VIDEO_STATS_SQL),
     ("mart_channel_growth", S.MART_CHANNEL_GROWTH_SQL),
     ("top5_transitions", S.TOP5_TRANSITIONS_SQL),
+    ("rank_movement", S.RANK_MOVEMENT_SQL),
     ("latest_snapshot", S.LATEST_SNAPSHOT_SQL),
     ("channel_engagement", S.CHANNEL_ENGAGEMENT_SQL),
     ("posting_cadence", S.POSTING_CADENCE_SQL),

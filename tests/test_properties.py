@@ -103,3 +103,30 @@ def test_plans_have_no_python_evaluation(spark, sf_tiny):
                   history.engagement_history, dashboard.top_videos, dashboard.channel_history):
         plan = query(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
         assert "PythonUDF" not in plan and "EvalPython" not in plan
+
+
+def _unpartitioned_windows(plan: str) -> list[str]:
+    """Window operators whose specification has no partition columns.
+
+    Such a specification starts directly with a sort column or the frame.
+    """
+    found = []
+    for line in plan.split("\n"):
+        for spec in line.split("windowspecdefinition(")[1:]:
+            first = spec.split(",", 1)[0]
+            if " ASC" in first or " DESC" in first or first.startswith("specifiedwindowframe"):
+                found.append(line.strip())
+    return found
+
+
+def test_no_unpartitioned_window_over_facts(spark, sf_tiny):
+    from tubelens.plans import dashboard, history
+    numbering = history.dim_client(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
+    assert _unpartitioned_windows(numbering), "the check must see the offsets window"
+    for query in (history.mart_channel_growth, history.fact_channel_stats,
+                  history.video_view_growth, history.top5_tenure, history.snapshot_gaps,
+                  dashboard.top_videos, dashboard.channel_snapshot):
+        plan = query(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
+        windows = _unpartitioned_windows(plan)
+        # The only global window allowed is over one count per range partition.
+        assert all("__pid" in w for w in windows), windows

@@ -304,3 +304,6 @@ GOLD_LOAD_SQL = f"""SELECT table_name, row_count,
   table_name IN ('dim_channel', 'dim_client', 'fact_channel_stats', 'mart_channel_growth',
                  'mart_channel_snapshot') AS required
 FROM ({GOLD_REFRESH_SQL})"""
+
+RANK_MOVEMENT_SQL = _q(GOLD_CTES, """SELECT client_id, channel_id, ingested_at, rank, prev_rank,
+  rank_delta, movement FROM growth""")

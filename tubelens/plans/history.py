@@ -213,3 +213,11 @@ def approx_engagement_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate engagement quartiles per client over the whole history."""
     history = trends.engagement_history(_wh(spark, data_dir).video_facts)
     return serving.approx_engagement_median(history)
+
+
+@query
+def rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank movement of every channel observation: novo, subiu, desceu or estavel."""
+    growth = _wh(spark, data_dir).mart_channel_growth
+    return growth.select("client_id", "channel_id", "ingested_at", "rank", "prev_rank",
+                         "rank_delta", "movement")
