@@ -38,7 +38,8 @@ WINDOW w AS (PARTITION BY client_id, channel_id ORDER BY day)""")
 VIDEO_VIEW_GROWTH_SQL = _q("""SELECT client_id, channel_id, video_id, ingested_at, prev_at,
   view_count, prev_views, view_count - prev_views AS delta_views,
   CAST(view_count - prev_views AS DOUBLE)
-    / ((epoch_us(ingested_at) - epoch_us(prev_at)) / 3600000000.0) AS views_per_hour
+    / (CAST(epoch_us(ingested_at) - epoch_us(prev_at) AS DOUBLE) / CAST(3600000000 AS DOUBLE))
+    AS views_per_hour
 FROM (
   SELECT *, lag(ingested_at) OVER w AS prev_at, lag(view_count) OVER w AS prev_views
   FROM fact_vid WINDOW w AS (PARTITION BY client_id, video_id ORDER BY ingested_at))
@@ -46,7 +47,8 @@ WHERE prev_at IS NOT NULL""")
 
 NEW_VIDEO_ARRIVALS_SQL = _q("""SELECT client_name, video_id, channel_id,
   ingested_at AS first_seen_at, video_published_at, view_count AS first_views,
-  (epoch_us(ingested_at) - epoch_us(video_published_at)) / 3600000000.0 AS hours_to_detect
+  CAST(epoch_us(ingested_at) - epoch_us(video_published_at) AS DOUBLE)
+    / CAST(3600000000 AS DOUBLE) AS hours_to_detect
 FROM (
   SELECT *, row_number() OVER (PARTITION BY client_name, video_id
                                ORDER BY ingested_at, src, channel_id) AS rn
@@ -91,8 +93,8 @@ MONETIZATION_PROJECTION_SQL = _q("""WITH pts AS (
   SELECT channel_id, ingested_at, max(subscriber_count) AS y FROM silver_ch
   WHERE subscriber_count IS NOT NULL AND ingested_at IS NOT NULL GROUP BY channel_id, ingested_at),
 timed AS (
-  SELECT *, (epoch_us(ingested_at) - min(epoch_us(ingested_at)) OVER (PARTITION BY channel_id))
-            / 86400000000.0 AS t FROM pts),
+  SELECT *, CAST(epoch_us(ingested_at) - min(epoch_us(ingested_at)) OVER (PARTITION BY channel_id)
+                 AS DOUBLE) / CAST(86400000000 AS DOUBLE) AS t FROM pts),
 fit AS (
   SELECT channel_id, count(*) AS points, arg_max(y, t) AS latest_subscribers, max(t) AS t_last,
          regr_slope(y, t) AS b, regr_intercept(y, t) AS a
