@@ -16,6 +16,7 @@ from tubelens.functions import last_per_key, parse_instant, round_ratio_half_eve
 from tubelens.operators import collection, silver, telemetry
 from tubelens.plans._query import query
 from tubelens.plans.warehouse import Warehouse
+from tubelens.schemas import CHANNEL_SNAPSHOTS, VIDEO_SNAPSHOTS
 from tubelens.session import job_dir
 from tubelens.sources import watchlists as wl
 from tubelens.sources.lake import GOLD_TABLES, REQUIRED_GOLD, GoldLoadError, Lake, file_count
@@ -124,8 +125,19 @@ def snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- gold
 
 def publish_from_silver(lake: Lake) -> str:
-    """Rebuild gold from the stored silver history and publish it."""
-    wh = Warehouse.from_silver(lake.silver("channels"), lake.silver("videos"))
+    """Rebuild gold from the stored silver history and publish it.
+
+    A side with no history yet (say, videos before their first batch) is an
+    empty table of the silver schema.
+    """
+    spark = lake.spark
+    channels = lake.silver("channels")
+    if channels is None:
+        channels = silver.clean_channels(spark.createDataFrame([], CHANNEL_SNAPSHOTS))
+    videos = lake.silver("videos")
+    if videos is None:
+        videos = silver.clean_videos(spark.createDataFrame([], VIDEO_SNAPSHOTS))
+    wh = Warehouse.from_silver(channels, videos)
     return lake.publish_gold(wh.gold_tables())
 
 
