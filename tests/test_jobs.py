@@ -76,3 +76,38 @@ def test_gold_load_checks_required_tables(spark, sf_tiny, scratch):
     with pytest.raises(GoldLoadError, match="dim_client"):
         lake.load_gold()
     assert jobs.load_gold_summary(spark, lake).count() == 0
+
+
+def test_layer_volumes_and_sync(spark, sf_tiny):
+    from tubelens.plans import history
+    volumes = {(r.layer, r.table_name): (r.file_count, r.row_count)
+               for r in jobs.layer_volumes(spark, sf_tiny).collect()}
+    assert len(volumes) == 11
+    assert volumes[("silver", "channels")][1] == history.silver_channels(spark, sf_tiny).count()
+    assert volumes[("gold", "fact_video_stats")][1] == history.fact_video_stats(spark, sf_tiny).count()
+    assert all(files > 0 for files, _ in volumes.values())
+    growth = {(r.layer, r.table_name): r.row_delta for r in jobs.layer_growth(spark, sf_tiny).collect()}
+    synced = {(r.layer, r.table_name): r for r in jobs.telemetry_sync(spark, sf_tiny).collect()}
+    stored = {(r.layer, r.table_name): r.captures for r in
+              jobs.read_with_position(spark, sf_tiny, "layer_captures")
+              .groupBy("layer", "table_name").count().withColumnRenamed("count", "captures").collect()}
+    for key, row in synced.items():
+        assert row.captures == stored.get(key, 0) + 1
+        assert row.row_delta == growth[key]
+
+
+def test_error_digest_is_bounded_and_ends_with_the_fatal_message(spark):
+    from tubelens.operators import telemetry
+    from tubelens.schemas import CALL_ENVELOPES
+    # Made-up failing lookups with long error texts.
+    rows = [("r", "2026-03-02T00:00:00+00:00", "k", "channels.list", f"@h{i:03d}", 0,
+             f"2026-03-02T00:00:{i % 60:02d}.{i:06d}+00:00", "2026-03-02T00:01:00+00:00", 403,
+             "HttpError", "quota " + "x" * 2500, None) for i in range(40)]
+    env = spark.createDataFrame(rows, CALL_ENVELOPES)
+    counters = telemetry.run_counters(env)
+    row = telemetry.run_error_digest(env, counters).first()
+    assert row.fatal and row.api_messages == 40 and row.pipeline_messages == 40
+    assert len(row.error_message) == telemetry.MAX_DIGEST
+    assert row.error_message.startswith("@h000: quota ")
+    single = telemetry.run_error_digest(env.limit(1), telemetry.run_counters(env.limit(1))).first()
+    assert single.error_message.endswith(telemetry.FATAL_MESSAGE)
