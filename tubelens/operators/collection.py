@@ -218,15 +218,22 @@ def collection_failures(envelopes: DataFrame) -> DataFrame:
         "run_id", "client_name", F.col("resource").alias("channel_handle"),
         F.col("__item.id").alias("__channel_id"),
         F.col("__item.contentDetails.relatedPlaylists.uploads").alias("__playlist"))
-    failing = _failing_calls(envelopes)
-    linked = found.join(failing, (found["run_id"] == failing["run_id"])
-                        & (found["client_name"] == failing["client_name"])
-                        & (((failing["endpoint"] == PLAYLISTS) & (failing["resource"] == found["__playlist"]))
-                           | ((failing["endpoint"] == VIDEOS) & (failing["resource"] == found["__channel_id"]))),
-                        "inner") \
-        .select(found["run_id"], found["client_name"], "channel_handle",
-                failing["__called"], failing["endpoint"], failing["resource"],
-                F.coalesce(failing["error_message"], F.lit(UNPARSABLE)).alias("__msg"))
+    failing = _failing_calls(envelopes).select(
+        "run_id", "client_name", "endpoint", "resource", "__called",
+        F.coalesce("error_message", F.lit(UNPARSABLE)).alias("__msg"))
+    # Two equi-joins (playlist calls by playlist id, video calls by channel
+    # id) rather than one join with an OR, which could only hash on
+    # (run, client) and would pair every channel with every failing call.
+    by_playlist = found.join(
+        failing.where(F.col("endpoint") == PLAYLISTS).withColumnRenamed("resource", "__playlist"),
+        ["run_id", "client_name", "__playlist"], "inner") \
+        .withColumn("resource", F.col("__playlist"))
+    by_channel = found.join(
+        failing.where(F.col("endpoint") == VIDEOS).withColumnRenamed("resource", "__channel_id"),
+        ["run_id", "client_name", "__channel_id"], "inner") \
+        .withColumn("resource", F.col("__channel_id"))
+    cols = ["run_id", "client_name", "channel_handle", "__called", "endpoint", "resource", "__msg"]
+    linked = by_playlist.select(*cols).unionByName(by_channel.select(*cols))
     first = linked.groupBy("run_id", "client_name", "channel_handle").agg(
         F.min(F.struct("__called", "endpoint", "resource", "__msg")).alias("__f"))
     video_failed = first.select("run_id", "client_name", "channel_handle",
