@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tubelens.operators.gold import dim_video
+
 CHANNEL_SNAPSHOT_COLUMNS = [
     "client_id", "channel_id", "channel_title", "channel_handle", "channel_country",
     "channel_published_at", "ingested_at", "rank", "is_top5", "is_owner", "subscriber_count",
@@ -108,12 +110,21 @@ def channel_history(fact_channel: DataFrame, dims_channel: DataFrame,
 
 
 def latest_videos(video_fact: DataFrame, dims_video: DataFrame, dims_channel: DataFrame,
-                  compare: DataFrame) -> DataFrame:
-    """Compared channels' videos at the newest snapshot within each client's selection."""
+                  compare: DataFrame, video_history: DataFrame | None = None) -> DataFrame:
+    """Compared channels' videos at the newest snapshot within each client's selection.
+
+    With ``video_history`` (the canonical video rows), video attributes are
+    derived for the selected videos only: a video's first-seen row depends
+    on its own history alone, so the whole video dimension is not built to
+    describe a few hundred videos per client.
+    """
     chosen = _compared(video_fact, compare)
     newest = chosen.groupBy("client_id").agg(F.max("ingested_at").alias("__s"))
     at_s = chosen.join(newest, (chosen["client_id"] == newest["client_id"])
                        & (chosen["ingested_at"] == newest["__s"]), "left_semi")
+    if video_history is not None:
+        wanted = at_s.select("video_id").distinct()
+        dims_video = dim_video(video_history.join(wanted, "video_id", "left_semi"))
     attrs = dims_video.select("video_id", "video_title", "video_published_at",
                               "video_duration_seconds", "video_definition")
     return at_s.join(attrs, "video_id", "left") \

@@ -136,8 +136,9 @@ class Warehouse:
 class Dashboard:
     """Serving views over a set of gold tables, for every client at once."""
 
-    def __init__(self, tables: dict[str, DataFrame]):
+    def __init__(self, tables: dict[str, DataFrame], video_history: DataFrame | None = None):
         self.tables = tables
+        self.video_history = video_history
 
     @classmethod
     def from_warehouse(cls, warehouse: Warehouse) -> Dashboard:
@@ -156,7 +157,7 @@ class Dashboard:
             "mart_channel_growth": w.mart_channel_growth,
             "mart_channel_snapshot": gold.snapshot_rows(w.fact_channel_stats, w.dim_channel,
                                                         w.video_facts),
-        })
+        }, video_history=w.canonical_videos)
 
     @cached_property
     def channel_snapshot(self) -> DataFrame:
@@ -183,7 +184,7 @@ class Dashboard:
     def latest_videos(self) -> DataFrame:
         t = self.tables
         return serving.latest_videos(t["fact_video_stats"], t["dim_video"], t["dim_channel"],
-                                     self.comparison_set)
+                                     self.comparison_set, self.video_history)
 
     @cached_property
     def gap_to_leader(self) -> DataFrame:
