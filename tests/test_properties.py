@@ -130,3 +130,36 @@ def test_no_unpartitioned_window_over_facts(spark, sf_tiny):
         windows = _unpartitioned_windows(plan)
         # The only global window allowed is over one count per range partition.
         assert all("__pid" in w for w in windows), windows
+
+
+def _python_counter(text):
+    """Counter rule in plain Python: an integer in plain, decimal or exponent form."""
+    from decimal import Decimal, InvalidOperation
+    if text is None:
+        return None
+    try:
+        value = Decimal(text.strip())
+    except InvalidOperation:
+        return None
+    if not value.is_finite() or value != value.to_integral_value():
+        return None
+    number = int(value)
+    return number if -2 ** 63 <= number < 2 ** 63 else None
+
+
+counter_texts = st.one_of(
+    st.integers(-10 ** 12, 10 ** 12).map(str),
+    st.integers(0, 10 ** 6).map(lambda n: f"{n}.0"),
+    st.tuples(st.integers(0, 999), st.integers(0, 9)).map(lambda t: f"{t[0]}.{t[1]}"),
+    st.tuples(st.integers(1, 9), st.integers(0, 6)).map(lambda t: f"{t[0]}e{t[1]}"),
+    st.sampled_from(["", "N/A", "abc", "1.5e1", "2.5e-1", "1e-3", "007"]))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(texts=st.lists(counter_texts, min_size=1, max_size=60))
+def test_counter_parsing_matches_python(spark, texts):
+    # Made-up counter texts in every form the collector may land.
+    from tubelens.functions import parse_counter
+    df = spark.createDataFrame([(t,) for t in texts], "c string")
+    got = [r.v for r in df.select(parse_counter("c").alias("v")).collect()]
+    assert got == [_python_counter(t) for t in texts]
