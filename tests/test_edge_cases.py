@@ -246,3 +246,23 @@ def test_json_configuration(spark, scratch):
     with open(f"{scratch}/empty.json", "w", encoding="utf-8") as f:
         json.dump({}, f)
     assert wl.read_watchlists_json(spark, f"{scratch}/empty.json").count() == 0
+
+
+def test_shared_channels_can_stay_with_every_client(spark):
+    rows = [channel_row("c1", "@s", 5, T1), channel_row("c2", "@s", 5, T1),
+            channel_row("c1", "@t", 9, T1), channel_row("c2", "@s", 6, T2)]
+    videos = [video_row("c1", "@s", "v1", T1, 10, 1, 1, "2026-03-01T00:00:00Z"),
+              video_row("c2", "@s", "v1", T1, 10, 1, 1, "2026-03-01T00:00:00Z")]
+    kept = Warehouse(spark.createDataFrame(rows, CHANNEL_SNAPSHOTS),
+                     spark.createDataFrame(videos, VIDEO_SNAPSHOTS), rewrite_clients=False)
+    names = {r.client_id: r.client_name for r in kept.dim_client.collect()}
+    facts = {(names[r.client_id], r.channel_id, r.ingested_at.hour): r.rank
+             for r in kept.fact_channel_stats.collect()}
+    assert facts == {("c1", "UCs", 0): 2, ("c1", "UCt", 0): 1, ("c2", "UCs", 0): 1,
+                     ("c2", "UCs", 4): 1}
+    growth = {(names[r.client_id], r.ingested_at.hour): r.delta_subscribers
+              for r in kept.mart_channel_growth.where("channel_id = 'UCs'").collect()}
+    assert growth == {("c1", 0): None, ("c2", 0): None, ("c2", 4): 1}
+    assert kept.fact_video_stats.count() == 2
+    rewritten = warehouse(spark, rows, videos)
+    assert rewritten.fact_video_stats.count() == 1

@@ -21,10 +21,14 @@ class Warehouse:
     """Silver, canonical and gold layers over two landed snapshot tables."""
 
     def __init__(self, channel_snapshots: DataFrame | None, video_snapshots: DataFrame | None,
-                 top_n: int = gold.TOP_N):
+                 top_n: int = gold.TOP_N, rewrite_clients: bool = True):
+        """``rewrite_clients=False`` keeps every channel under each client that
+        watched it, instead of moving its whole history to its latest client;
+        useful where channels are commonly shared between clients."""
         self.channel_snapshots = channel_snapshots
         self.video_snapshots = video_snapshots
         self.top_n = top_n
+        self.rewrite_clients = rewrite_clients
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str, **kwargs) -> Warehouse:
@@ -56,6 +60,8 @@ class Warehouse:
 
     @cached_property
     def canonical_channels(self) -> DataFrame:
+        if not self.rewrite_clients:
+            return materialize(self.silver_channels, "channel_history")
         return materialize(
             canonical.canonical_channels(self.silver_channels, self.latest_channel_client),
             "canonical_channels")
@@ -72,6 +78,8 @@ class Warehouse:
 
     @cached_property
     def canonical_videos(self) -> DataFrame:
+        if not self.rewrite_clients:
+            return materialize(self.silver_videos, "video_history")
         return materialize(
             canonical.canonical_videos(self.silver_videos, self.channel_owners),
             "canonical_videos")
