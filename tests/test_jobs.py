@@ -19,7 +19,7 @@ TABLES = ["watchlists", "channel_snapshots", "video_snapshots", "call_envelopes"
 def _copy_tables(src: str, dest: str) -> str:
     os.makedirs(dest, exist_ok=True)
     for name in TABLES:
-        shutil.copy(f"{src}/{name}.parquet", f"{dest}/{name}.parquet")
+        shutil.copyfile(f"{src}/{name}.parquet", f"{dest}/{name}.parquet")
     return dest
 
 

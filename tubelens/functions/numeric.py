@@ -14,10 +14,13 @@ def round_ratio_half_even(numerator: Column, denominator: Column, digits: int) -
     exactly; rounding a floating-point quotient would misplace some of them.
     """
     scale = 10 ** digits
-    scaled = numerator.cast("bigint") * F.lit(scale).cast("bigint")
+    exact = "decimal(38,0)"  # a count times the scale can exceed a bigint
     den = denominator.cast("bigint")
-    quotient = F.call_function("div", scaled, den)
-    twice_remainder = F.lit(2) * (scaled - quotient * den)
-    bump = (twice_remainder > den) | ((twice_remainder == den) & (quotient % 2 == 1))
-    rounded = quotient + bump.cast("bigint")
+    whole = F.call_function("div", numerator.cast("bigint"), den)
+    scaled = (numerator.cast("bigint") - whole * den).cast(exact) * F.lit(scale).cast("bigint")
+    part = F.call_function("div", scaled, den.cast(exact))
+    twice_remainder = F.lit(2) * (scaled - part * den)
+    odd = (whole % 2 * scale + part) % 2 == 1
+    bump = (twice_remainder > den) | ((twice_remainder == den) & odd)
+    rounded = whole.cast(exact) * F.lit(scale).cast("bigint") + part + bump.cast("bigint")
     return rounded.cast("double") / F.lit(float(scale))

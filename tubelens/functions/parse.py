@@ -18,6 +18,9 @@ INSTANT_PATTERN = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2
 # and in that order: PT#H#M#S. Day parts and fractions do not match.
 DURATION_PATTERN = r"\APT(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)S)?\z"
 
+# Integer digits, fraction digits without trailing zeros, exponent.
+_NUMBER_PATTERN = r"^\s*[+-]?(\d*)\.?(\d*?)0*(?:[eE]([+-]?\d+))?\s*$"
+
 _COUNTER_DECIMAL = DecimalType(38, 18)
 
 
@@ -29,9 +32,15 @@ def parse_counter(col: Column | str) -> Column:
     """
     text = _c(col)
     value = text.try_cast(_COUNTER_DECIMAL)
+    # The decimal is rounded to 18 places, so the text itself must show that nothing was lost.
+    digits, fraction = (F.regexp_extract(text, _NUMBER_PATTERN, i) for i in (1, 2))
+    exponent = F.coalesce(F.regexp_extract(text, _NUMBER_PATTERN, 3).try_cast("int"), F.lit(0))
+    zeros = F.length(digits) - F.length(F.regexp_replace(digits, "0+$", ""))
+    whole = F.when(fraction != "", F.length(fraction) <= exponent).otherwise(
+        (zeros >= -exponent) | (zeros == F.length(digits)))
     # Plain digits take the cheap integer cast; other forms go through a decimal.
     return F.coalesce(text.try_cast("bigint"),
-                      F.when(value == F.floor(value), value.try_cast("bigint")))
+                      F.when(whole & (value == F.floor(value)), value.try_cast("bigint")))
 
 
 def parse_instant(col: Column | str) -> Column:

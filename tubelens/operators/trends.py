@@ -51,12 +51,17 @@ def daily_channel_growth(fact_channel: DataFrame) -> DataFrame:
 
 
 def video_view_growth(video_fact: DataFrame) -> DataFrame:
-    """Views gained since each video's previous observation and the hourly rate."""
-    w = Window.partitionBy("client_id", "video_id").orderBy("ingested_at")
-    lagged = video_fact.select(
-        "client_id", "channel_id", "video_id", "ingested_at",
-        F.lag("ingested_at").over(w).alias("prev_at"), "view_count",
-        F.lag("view_count").over(w).alias("prev_views"))
+    """Views gained since each video's closest earlier observation and the hourly rate.
+
+    A video can be observed more than once at one instant, under several
+    channels; all of these follow the same earlier observation.
+    """
+    earlier = (Window.partitionBy("client_id", "video_id").orderBy(F.unix_micros("ingested_at"))
+               .rangeBetween(Window.unboundedPreceding, -1))
+    last = F.max(F.struct("ingested_at", "view_count")).over(earlier)
+    lagged = video_fact.withColumn("__last", last).select(
+        "client_id", "channel_id", "video_id", "ingested_at", F.col("__last.ingested_at").alias("prev_at"),
+        "view_count", F.col("__last.view_count").alias("prev_views"))
     delta = F.col("view_count") - F.col("prev_views")
     hours = _hours_between(F.col("prev_at"), F.col("ingested_at"))
     return lagged.where(F.col("prev_at").isNotNull()).select(

@@ -56,7 +56,7 @@ def land(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
     watchlists = read_table(spark, data_dir, "watchlists")
     wl.require_valid(watchlists)
     channels, videos = landed_runs(envelopes, watchlists)
-    lake.land_bronze(channels, videos)
+    lake.land_bronze(channels, videos, [r["run_id"] for r in envelopes.select("run_id").distinct().collect()])
     runs = envelopes.groupBy("run_id").agg(F.max("ingested_at").alias("ingested_at"))
     landed_ch = lake.read("bronze", "channels").groupBy("run_id").agg(
         F.count(F.lit(1)).alias("channel_rows"))
@@ -391,6 +391,9 @@ def collect_run(spark: SparkSession, data_dir: str) -> DataFrame:
         publish_from_silver(lake)
     except wl.WatchlistError as error:
         fatal = str(error)
+    except Exception as error:
+        append_telemetry(spark, data_dir, lake, run_records(envelopes, watchlists, str(error)))
+        raise
     records = run_records(envelopes, watchlists, fatal)
     append_telemetry(spark, data_dir, lake, records)
     if fatal is None:

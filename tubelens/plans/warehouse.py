@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tubelens.operators import canonical, gold, serving, silver
 from tubelens.session import materialize
-from tubelens.sources.tables import read_table
+from tubelens.sources.tables import read_optional
 
 
 class Warehouse:
@@ -32,8 +32,8 @@ class Warehouse:
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str, **kwargs) -> Warehouse:
-        return cls(read_table(spark, data_dir, "channel_snapshots"),
-                   read_table(spark, data_dir, "video_snapshots"), **kwargs)
+        return cls(read_optional(spark, data_dir, "channel_snapshots"),
+                   read_optional(spark, data_dir, "video_snapshots"), **kwargs)
 
     @classmethod
     def from_silver(cls, silver_channels: DataFrame, silver_videos: DataFrame,

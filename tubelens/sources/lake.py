@@ -17,11 +17,15 @@ so readers never see a mix of old and new tables.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tubelens.sources.tables import path_exists
 
@@ -51,16 +55,28 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
+    options = jvm.org.apache.hadoop.fs.Options.Rename
+    how = spark.sparkContext._gateway.new_array(options, 1)
+    how[0] = options.OVERWRITE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(fs.makeQualified(tmp), fs.makeQualified(target), how)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, target = _hadoop_fs(spark, path)
     if not fs.exists(target):
         return None
-    return spark.sparkContext.wholeTextFiles(path).first()[1].strip()
+    stream = fs.open(target)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip()
+    finally:
+        stream.close()
+
+
+def same_key(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
+    """Join condition on equal keys, where a null equals a null."""
+    return reduce(and_, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
 def file_count(df: DataFrame) -> int:
@@ -82,7 +98,22 @@ class Lake:
         return path_exists(self.spark, self.path(*parts))
 
     def read(self, *parts: str) -> DataFrame | None:
-        return self.spark.read.parquet(self.path(*parts)) if self.exists(*parts) else None
+        """A stored table, or None if it was never written."""
+        if not self.exists(*parts):
+            return None
+        schema = read_text(self.spark, self.path(*parts, "_schema"))
+        reader = self.spark.read.schema(StructType.fromJson(json.loads(schema))) if schema else self.spark.read
+        return reader.parquet(self.path(*parts))
+
+    def _write_partitions(self, df: DataFrame, by: str, *parts: str, mode: str = "overwrite") -> None:
+        """Write the partitions that ``df`` has rows for; the others stay.
+
+        The schema is stored beside them, because a table without rows has
+        no file to read it from.
+        """
+        df.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(self.path(*parts))
+        ordered = df.select(*[c for c in df.columns if c != by], by)
+        write_text(self.spark, self.path(*parts, "_schema"), ordered.schema.json())
 
     def _stage(self, df: DataFrame, name: str) -> DataFrame:
         staged = self.path("_staging", f"{name}-{uuid.uuid4().hex[:12]}")
@@ -90,13 +121,22 @@ class Lake:
         return self.spark.read.parquet(staged)
 
     # bronze
-    def land_bronze(self, channels: DataFrame, videos: DataFrame) -> None:
-        """Write each run's landed rows; landing a run again replaces its folder."""
+    def land_bronze(self, channels: DataFrame, videos: DataFrame, runs: list[str]) -> None:
+        """Write the landed rows of ``runs``; landing a run again replaces its folder.
+
+        A run that has no rows this time gets an empty folder in place of
+        its earlier one.
+        """
         # Spread by (run, client): a run holds every client's rows, so one task
         # per run would not scale, while one client's rows of a run are bounded.
         for name, rows in (("channels", channels), ("videos", videos)):
             ordered = rows.repartition("run_id", "client_name").sortWithinPartitions("run_id", "src")
-            ordered.write.mode("overwrite").partitionBy("run_id").parquet(self.path("bronze", name))
+            self._write_partitions(ordered, "run_id", "bronze", name)
+            landed = {r["run_id"] for r in rows.select("run_id").distinct().collect()}  # one row a run
+            nothing = self.spark.createDataFrame([], rows.drop("run_id").schema)
+            for run in runs:
+                if run not in landed and self.exists("bronze", name, f"run_id={run}"):
+                    nothing.write.mode("overwrite").parquet(self.path("bronze", name, f"run_id={run}"))
 
     # silver
     def upsert_silver(self, table: str, new_rows: DataFrame, key: list[str]) -> None:
@@ -113,8 +153,9 @@ class Lake:
             merged = new
         else:
             dates = new.select(SNAPSHOT_DATE).distinct()
-            touched = current.join(dates, SNAPSHOT_DATE, "left_semi")
-            kept = touched.join(new.select(*key), key, "left_anti")
+            touched = current.join(dates, same_key(current, dates, [SNAPSHOT_DATE]), "left_semi")
+            keys = new.select(*key)
+            kept = touched.join(keys, same_key(touched, keys, key), "left_anti")
             merged = kept.unionByName(new.select(*kept.columns))
         self._replace_dates(merged, table)
 
@@ -124,7 +165,7 @@ class Lake:
         Rows are spread by (date, client) so that no task holds a whole day.
         """
         staged = self._stage(merged.repartition(SNAPSHOT_DATE, "client_name"), f"silver-{table}")
-        staged.write.mode("overwrite").partitionBy(SNAPSHOT_DATE).parquet(self.path("silver", table))
+        self._write_partitions(staged, SNAPSHOT_DATE, "silver", table)
 
     def merge_silver(self, table: str, rows: DataFrame, key: list[str],
                      pick: Callable[[DataFrame], DataFrame]) -> None:
@@ -141,7 +182,7 @@ class Lake:
             merged = pick(new.drop(SNAPSHOT_DATE))
         else:
             dates = new.select(SNAPSHOT_DATE).distinct()
-            touched = current.join(dates, SNAPSHOT_DATE, "left_semi").drop(SNAPSHOT_DATE)
+            touched = current.join(dates, same_key(current, dates, [SNAPSHOT_DATE]), "left_semi").drop(SNAPSHOT_DATE)
             merged = pick(touched.unionByName(new.drop(SNAPSHOT_DATE).select(*touched.columns)))
         self._replace_dates(merged.withColumn(SNAPSHOT_DATE, F.to_date("ingested_at")), table)
 
@@ -194,4 +235,4 @@ class Lake:
             runs = calls.select("run_id").distinct()
             stored = current.join(runs, "run_id", "left_semi").select(*key)
             fresh = calls.join(stored, key, "left_anti")
-        fresh.write.mode("append").partitionBy("run_id").parquet(self.path("telemetry", "api_calls"))
+        self._write_partitions(fresh, "run_id", "telemetry", "api_calls", mode="append")
