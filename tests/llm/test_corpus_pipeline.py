@@ -11,9 +11,9 @@ from tests.llm.rows import empty_documents, odd_documents, prose
 
 
 def documents(spark):
-    texts = {i: prose(i, 90) for i in range(40)}
+    texts = {i: prose(300 + i, 90) for i in range(200, 240)}
     rows = [(i, t, "en", "ab"[i % 2], len(t)) for i, t in texts.items()]
-    rows += [(100 + i, texts[i], "en", "a", 0) for i in range(5)]
+    rows += [(300 + i, texts[200 + i], "en", "a", 0) for i in range(5)]
     return odd_documents(spark).union(spark.createDataFrame(rows, odd_documents(spark).schema))
 
 
@@ -22,10 +22,10 @@ def test_decisions_take_effect(spark):
     kept = corpus_pipeline.keep_quality(spark, docs, "")
     assert kept.columns == docs.columns
     ids = [r["doc_id"] for r in kept.collect()]
-    assert set(range(11, 40)) <= set(ids) and ids.count(2) >= 2 and 7 not in ids
+    assert set(range(200, 240)) <= set(ids) and ids.count(2) == 2 and not {3, 4, 5, 7, 8, 9, 10} & set(ids)
     one_each = corpus_pipeline.drop_near_duplicates(spark, kept, "")
     left = [r["doc_id"] for r in one_each.collect()]
-    assert len(left) == len(set(left)) and not {100, 101, 102, 103, 104} & set(left) and set(range(11, 40)) <= set(left)
+    assert len(left) == len(set(left)) and not set(range(300, 305)) & set(left) and set(range(200, 240)) <= set(left)
     mixed = corpus_pipeline.mix_to_weights(spark, one_each, "")
     assert mixed.columns == docs.columns and max(r["count"] for r in mixed.groupBy("doc_id").count().collect()) <= 3
 
