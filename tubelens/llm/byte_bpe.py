@@ -8,8 +8,9 @@ has the same ids wherever it stands. So:
 3. the ids return to the blocks that asked for them, where every document
    puts the ids of its words together in the order of their positions.
 
-A word that occurs a million times travels once per block. A block holds a
-fixed amount of text, so memory does not depend on the corpus. Decoding
+A word that occurs a million times travels once per block, and its ids
+return without it: both ends list a block's words in the same order. A
+block holds a fixed amount of text, so memory does not depend on the corpus. Decoding
 looks ids up in the table of token bytes, whose size is the vocabulary's.
 """
 
@@ -19,6 +20,7 @@ import base64
 import os
 import zlib
 from collections import defaultdict
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -61,16 +63,28 @@ def _parts(text: str) -> tuple[list[str], list[str]]:
     return [first], rest
 
 
-class _Encoded(dict):
-    """Ids, as packed 32-bit numbers, of the parts of texts, put together from those of their words."""
+def _words_of(parts: set[str], before: str = "") -> dict[str, list[str]]:
+    """The words of each part, which follows ``before``."""
+    return {part: split_words(before + part) for part in parts}
 
-    def __init__(self, words: dict[str, bytes], before: str):
-        super().__init__()
-        self.words, self.before = words, before
 
-    def __missing__(self, part: str) -> bytes:
-        self[part] = found = b"".join([self.words[w] for w in split_words(self.before + part)])
-        return found
+def _by_group(*cuts: dict[str, list[str]]) -> dict[int, list[str]]:
+    """Distinct words in groups by hash; sorted, so that every task finds the same order."""
+    groups = defaultdict(list)
+    for word in sorted({word for cut in cuts for words in cut.values() for word in words}):
+        groups[zlib.crc32(word.encode()) % WORD_GROUPS].append(word)
+    return groups
+
+
+def _pack(pieces: list[bytes]) -> bytes:
+    """Byte strings in one cell: their number, their lengths, then themselves."""
+    return np.array([len(pieces), *map(len, pieces)], "<i4").tobytes() + b"".join(pieces)
+
+
+def _unpack(cell: bytes) -> list[bytes]:
+    count = int.from_bytes(cell[:4], "little")
+    ends = (np.cumsum(np.frombuffer(cell, "<i4", count, 4)) + 4 * (count + 1)).tolist()
+    return [cell[start:end] for start, end in zip([4 * (count + 1), *ends], ends)]
 
 
 class _Blocks:
@@ -91,12 +105,11 @@ def _list_words(batches):
     plain, spaced, current = set(), set(), None
 
     def grouped():
-        groups = defaultdict(list)
-        for word in {w for p in plain for w in split_words(p)} | {w for p in spaced for w in split_words(" " + p)}:
-            groups[zlib.crc32(word.encode()) % WORD_GROUPS].append(word)
+        groups = _by_group(_words_of(plain), _words_of(spaced, " "))
         return pa.RecordBatch.from_arrays(
             [pa.array([current] * len(groups), pa.int64()), pa.array(list(groups), pa.int32()),
-             pa.array(list(groups.values()), pa.list_(pa.string()))], names=["block", "word_group", "words"])
+             pa.array([_pack([w.encode() for w in words]) for words in groups.values()], pa.binary())],
+            names=["block", "word_group", "words"])
 
     blocks = _Blocks()
     for text in (text for batch in batches for text in batch.column(0).to_pylist()):
@@ -113,12 +126,28 @@ def _list_words(batches):
         yield grouped()
 
 
-def _number_blocks(batches):
-    blocks = _Blocks()
+def _pack_blocks(batches):
+    """The rows and texts of each block as one compressed cell, so that little is shuffled."""
+    blocks, held, current = _Blocks(), [], None
+
+    def packed():
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, held[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write_table(pa.Table.from_batches(held).combine_chunks())
+        return pa.RecordBatch.from_arrays([pa.array([current], pa.int64()), pa.array([sink.getvalue().to_pybytes()])],
+                                          names=["block", "docs"])
+
     for batch in batches:
-        numbers = [blocks.of(text) for text in batch.column(1).to_pylist()]
-        yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), *batch.columns],
-                                         names=["block", "row", "text"])
+        start = 0
+        for block, same in groupby(map(blocks.of, batch.column(1).to_pylist())):
+            if held and block != current:
+                yield packed()
+                held = []
+            current, length = block, len(list(same))
+            held.append(batch.slice(start, length))
+            start += length
+    if held:
+        yield packed()
 
 
 def _encode_words(batches, ranks):
@@ -127,27 +156,31 @@ def _encode_words(batches, ranks):
     known, group = {}, None
     for batch in batches:
         out = []
-        for now, words in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+        for now, cell in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
             if now != group:
                 known, group = {}, now
+            words = _unpack(cell)
             for word in words:
                 if word not in known:
-                    known[word] = np.array(encoding.encode_ordinary(word), "<i4").tobytes()
-            out.append([known[word] for word in words])
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(out, pa.list_(pa.binary()))],
-                                         names=["block", "words", "ids"])
+                    known[word] = np.array(encoding.encode_ordinary(word.decode()), "<i4").tobytes()
+            out.append(_pack([known[word] for word in words]))
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(out, pa.binary())],
+                                         names=["block", "word_group", "ids"])
 
 
 def _assemble(docs: pa.Table, encoded: pa.Table) -> pa.Table:
     """Ids of every document of one block."""
-    words = {}
-    for names, ids in zip(encoded.column("words").to_pylist(), encoded.column("ids").to_pylist()):
-        words.update(zip(names, ids))
-    plain, spaced = _Encoded(words, ""), _Encoded(words, " ")
-    packed = []
-    for text in docs.column("text").to_pylist():
-        first, rest = _parts(text or "")
-        packed.append(b"".join([*map(plain.__getitem__, first), *map(spaced.__getitem__, rest)]))
+    docs = pa.ipc.open_stream(docs.column("docs")[0].as_buffer()).read_all()
+    parts = [_parts(text or "") for text in docs.column("text").to_pylist()]
+    plain = _words_of({part for first, _ in parts for part in first})
+    spaced = _words_of({part for _, rest in parts for part in rest}, " ")
+    groups = _by_group(plain, spaced)
+    ids_of: dict[str, bytes] = {}
+    for group, cell in zip(encoded.column("word_group").to_pylist(), encoded.column("ids").to_pylist()):
+        ids_of.update(zip(groups[group], _unpack(cell), strict=True))
+    plain, spaced = ({part: b"".join([ids_of[w] for w in words]) for part, words in cut.items()}
+                     for cut in (plain, spaced))
+    packed = [b"".join([*map(plain.__getitem__, first), *map(spaced.__getitem__, rest)]) for first, rest in parts]
     offsets = np.concatenate(([0], np.cumsum([len(p) // 4 for p in packed]))).astype(np.int32)
     ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), "<i4")))
     return pa.table([docs.column("row").combine_chunks(), ids], names=["row", "ids"])
@@ -167,11 +200,12 @@ def encode_texts(df: DataFrame, ranks: dict[bytes, int], text: str = "text", kee
     value = F.col(f"`{text}`")
     rows = df.select(F.struct(*[F.col(f"`{c}`") for c in keep or df.columns]).alias("row"), value.alias("text"))
     row_type = rows.schema["row"].dataType.simpleString()
-    docs = rows.mapInArrow(_number_blocks, f"block long, row {row_type}, text string")
-    lists = df.select(value.alias("text")).mapInArrow(_list_words, "block long, word_group int, words array<string>")
+    rows = rows.withColumn("row", F.col("row").cast(row_type))  # the declared result has nullable fields
+    docs = rows.mapInArrow(_pack_blocks, "block long, docs binary")
+    lists = df.select(value.alias("text")).mapInArrow(_list_words, "block long, word_group int, words binary")
     encoded = (lists.repartition("word_group").sortWithinPartitions("word_group")
                .mapInArrow(lambda batches: _encode_words(batches, vocabulary.value),
-                           "block long, words array<string>, ids array<binary>"))
+                           "block long, word_group int, ids binary"))
     return docs.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(
         _assemble, f"row {row_type}, ids array<int>")
 
