@@ -21,9 +21,12 @@ from tubelens.session import materialize
 
 LEAST_SHARE = 0.001
 MOST_SHARE = 0.1
-# One term in so many belongs to a lexicon; each density has as many lexicons.
-DENSITIES = (16, 64, 256)
-LEXICONS_PER_DENSITY = 24
+# Each division deals the band's terms at random to so many lexicons, of which the first ones are used.
+DIVISIONS = (16, 16, 64, 64, 256, 256)
+LEXICONS_PER_DIVISION = 12
+# Between two terms, as a pattern in SQL text; and the number that stands for a term.
+NO_TERM = r"[^\\p{L}\\p{N}]+"
+CODE = "hash(term) & 2147483647"
 
 
 def distinct_terms(text: Column) -> Column:
@@ -42,22 +45,46 @@ def frequency_band(df: DataFrame, text: str = "text", least: float = LEAST_SHARE
     total = counts.where("term = ''").select(F.col("docs").alias("total"))  # every document has the empty term
     band = counts.join(F.broadcast(total)).where(
         (F.col("term") != "") & F.col("docs").between(least * F.col("total"), F.greatest(F.lit(1.0), most * F.col("total"))))
-    return materialize(band.select("term", F.hash("term").alias("code")).unionByName(
+    return materialize(band.select("term", F.expr(CODE).alias("code")).unionByName(
         total.select(F.lit("").alias("term"), F.lit(None).cast("int").alias("code"))), "band")
 
 
-def _lexicon_hashes(codes: Column, density: int) -> Column:
-    """One short hash per lexicon of this density over its sorted terms; ``-`` where it has none of them."""
+def _with(value: Column, use) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
 
-    def terms_of(lexicon: Column) -> Column:
-        return F.filter(codes, lambda code: F.pmod(F.hash(code, lexicon), F.lit(density)) == 0)
+
+def _filed_terms(codes: Column) -> Column:
+    """All terms under each lexicon that holds them, sorted, with a mark before every lexicon's terms."""
+
+    def terms_of(division: int, parts: int, first: int) -> Column:
+        def part(code: Column) -> Column:
+            return F.pmod(F.hash(code, F.lit(division)), F.lit(parts))
+
+        return F.transform(F.filter(codes, lambda code: part(code) < LEXICONS_PER_DIVISION),
+                           lambda code: F.shiftleft((part(code) + first).cast("long"), 32) + code)
+
+    filed = [terms_of(i, parts, i * LEXICONS_PER_DIVISION) for i, parts in enumerate(DIVISIONS)]
+    return F.sort_array(F.concat(_marks(), *filed))
+
+
+def _marks() -> Column:
+    return F.array(*[F.lit(i << 32).cast("long") for i in range(len(DIVISIONS) * LEXICONS_PER_DIVISION + 1)])
+
+
+def _slots(filed: Column) -> Column:
+    """One short hash per lexicon over its sorted terms; ``-`` where it has none of them."""
 
     def short_hash(terms: Column) -> Column:
         number = F.pmod(F.xxhash64(terms), F.lit(1 << 24))
         return F.when(F.size(terms) == 0, F.lit("-")).otherwise(F.lpad(F.lower(F.hex(number)), 6, "0"))
 
-    lexicons = F.sequence(F.lit(density * 1000), F.lit(density * 1000 + LEXICONS_PER_DENSITY - 1))
-    return F.transform(F.transform(lexicons, terms_of), short_hash)
+    def hashes(starts: Column) -> Column:
+        lexicons = F.array(*[F.lit(i) for i in range(len(DIVISIONS) * LEXICONS_PER_DIVISION)])
+        return F.transform(lexicons, lambda i: _with(
+            F.slice(filed, starts[i] + 1, starts[i + 1] - starts[i] - 1), short_hash))
+
+    return _with(F.transform(_marks(), lambda mark: F.array_position(filed, mark).cast("int")), hashes)
 
 
 def fingerprint_texts(df: DataFrame, band: DataFrame, text: str = "text", keep=None) -> DataFrame:
@@ -65,19 +92,16 @@ def fingerprint_texts(df: DataFrame, band: DataFrame, text: str = "text", keep=N
 
     Equal texts have equal fingerprints. A text without a term in the band,
     such as a null or empty one, is known by the hash of its whole text.
+    The band becomes a set inside the expression (its size is bounded by its
+    least share, see above), so texts are not shuffled.
     """
     value = F.coalesce(F.col(f"`{text}`"), F.lit(""))
-    row = F.struct(*[F.col(f"`{c}`") for c in keep or df.columns])
-    # Numbered in a step of its own: beside explode() every term would get a number.
-    numbered = df.select(F.monotonically_increasing_id().alias("at"), row.alias("row"), value.alias("text"))
-    listed = numbered.select("at", "row", F.xxhash64("text").alias("whole"),
-                             F.explode(distinct_terms(F.col("text"))).alias("term"))
-    # The band's size is bounded by its least share, see above.
-    found = listed.join(F.broadcast(band), "term").groupBy("at").agg(
-        F.first("row").alias("row"), F.first("whole").alias("whole"), F.sort_array(F.collect_set("code")).alias("codes"))
-    return found.select("row", F.when(F.size("codes") == 0, F.concat(F.lit("="), F.hex("whole")))
-                        .otherwise(F.array_join(F.concat(
-                            *[_lexicon_hashes(F.col("codes"), d) for d in DENSITIES]), " ")).alias("fingerprint"))
+    known = ", ".join(str(r["code"]) for r in band.where("code IS NOT NULL").select("code").distinct().collect())
+    named = df.select(F.struct(*[F.col(f"`{c}`") for c in keep or df.columns]).alias("row"), value.alias("text"))
+    codes = F.expr(f"""array_distinct(filter(transform(split(lower(text), '{NO_TERM}'), term -> {CODE}),
+                                             code -> code IN ({known or "NULL"})))""")
+    slots = _with(codes, lambda own: F.when(F.size(own) > 0, F.array_join(_with(_filed_terms(own), _slots), " ")))
+    return named.select("row", F.coalesce(slots, F.concat(F.lit("="), F.hex(F.xxhash64("text")))).alias("fingerprint"))
 
 
 def likeness(one: Column, other: Column) -> Column:
