@@ -18,14 +18,16 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections import defaultdict
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,12 +38,12 @@ from tubelens.llm.common import read_documents, ship_package
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 8_000_000
 WORD_GROUPS = 1024
 
 split_words = regex.compile(PATTERN).findall
-# A single space between two other characters always starts a new word.
-_odd_space = regex.compile(r"^ |\s | \s| $").search
+# A single space between two other characters always starts a new word; these are the other spaces.
+_odd_space = re.compile(r" (?:(?<=\s )|(?=\s)|$)").search
 
 
 def default_rank_path() -> str:
@@ -57,31 +59,32 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 def _parts(text: str) -> tuple[list[str], list[str]]:
     """Cut a text where words surely begin: parts as they stand, and parts that follow a space."""
-    if _odd_space(text):
+    if text.startswith(" ") or _odd_space(text):
         return split_words(text), []
     first, *rest = text.split(" ")
     return [first], rest
 
 
-def _words_of(parts: set[str], before: str = "") -> dict[str, list[str]]:
-    """The words of each part, which follows ``before``."""
-    return {part: split_words(before + part) for part in parts}
+def _words_of(parts: dict[str, None], before: str = "") -> dict[str, list[str]]:
+    """The words of each part, which follows ``before``; letters alone are one word."""
+    return {part: [before + part] if part.isalpha() else split_words(before + part) for part in parts}
 
 
 def _by_group(*cuts: dict[str, list[str]]) -> dict[int, list[str]]:
-    """Distinct words in groups by hash; sorted, so that every task finds the same order."""
+    """Distinct words in groups by hash, in the order of their first occurrence: the same in every task."""
     groups = defaultdict(list)
-    for word in sorted({word for cut in cuts for words in cut.values() for word in words}):
+    for word in dict.fromkeys(chain.from_iterable(chain.from_iterable(cut.values() for cut in cuts))):
         groups[zlib.crc32(word.encode()) % WORD_GROUPS].append(word)
     return groups
 
 
 def _pack(pieces: list[bytes]) -> bytes:
-    """Byte strings in one cell: their number, their lengths, then themselves."""
-    return np.array([len(pieces), *map(len, pieces)], "<i4").tobytes() + b"".join(pieces)
+    """Byte strings in one compressed cell: their number, their lengths, then themselves."""
+    return zstandard.compress(np.array([len(pieces), *map(len, pieces)], "<i4").tobytes() + b"".join(pieces), 1)
 
 
 def _unpack(cell: bytes) -> list[bytes]:
+    cell = zstandard.decompress(cell)
     count = int.from_bytes(cell[:4], "little")
     ends = (np.cumsum(np.frombuffer(cell, "<i4", count, 4)) + 4 * (count + 1)).tolist()
     return [cell[start:end] for start, end in zip([4 * (count + 1), *ends], ends)]
@@ -102,7 +105,7 @@ class _Blocks:
 
 def _list_words(batches):
     """Distinct words of each block, in groups by hash."""
-    plain, spaced, current = set(), set(), None
+    plain, spaced, current = {}, {}, None
 
     def grouped():
         groups = _by_group(_words_of(plain), _words_of(spaced, " "))
@@ -120,8 +123,8 @@ def _list_words(batches):
             spaced.clear()
         current = block
         first, rest = _parts(text or "")
-        plain.update(first)
-        spaced.update(rest)
+        plain.update(dict.fromkeys(first))
+        spaced.update(dict.fromkeys(rest))
     if current is not None:
         yield grouped()
 
@@ -172,8 +175,8 @@ def _assemble(docs: pa.Table, encoded: pa.Table) -> pa.Table:
     """Ids of every document of one block."""
     docs = pa.ipc.open_stream(docs.column("docs")[0].as_buffer()).read_all()
     parts = [_parts(text or "") for text in docs.column("text").to_pylist()]
-    plain = _words_of({part for first, _ in parts for part in first})
-    spaced = _words_of({part for _, rest in parts for part in rest}, " ")
+    plain = _words_of(dict.fromkeys(part for first, _ in parts for part in first))
+    spaced = _words_of(dict.fromkeys(chain.from_iterable(rest for _, rest in parts)), " ")
     groups = _by_group(plain, spaced)
     ids_of: dict[str, bytes] = {}
     for group, cell in zip(encoded.column("word_group").to_pylist(), encoded.column("ids").to_pylist()):
