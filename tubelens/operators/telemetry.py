@@ -117,8 +117,8 @@ def run_error_digest(envelopes: DataFrame, counters: DataFrame) -> DataFrame:
     """A run's error messages joined into one bounded text, fatal message last.
 
     Only the messages that can fit in the bounded text are kept per run
-    (each adds at least the separator), chosen with a per-run top-k that
-    Spark limits before the shuffle; so a run with very many failures never
+    (each adds at least the separator and its own colon and space), chosen
+    with a per-run top-k small enough for Spark to limit before the shuffle; so a run with very many failures never
     gathers all of them in one task.
     """
     outcomes = call_outcomes(envelopes, columns=["http_status", "error_message"])
@@ -133,10 +133,10 @@ def run_error_digest(envelopes: DataFrame, counters: DataFrame) -> DataFrame:
         F.concat(F.col("stage"), F.lit(" "), F.col("channel_handle"), F.lit(": "),
                  F.substring(F.col("message"), 1, MAX_DIGEST_PART)).alias("__text"))
     messages = api.unionByName(pipeline)
-    keep = MAX_DIGEST // len(DIGEST_SEPARATOR) + 1
+    keep = MAX_DIGEST // len(DIGEST_SEPARATOR + ": ") + 1
     w = Window.partitionBy("run_id").orderBy(F.col("__at").asc_nulls_first(), "__stage",
                                              "resource", "__text")
-    firsts = messages.withColumn("__n", F.row_number().over(w)).where(F.col("__n") <= keep)
+    firsts = messages.where(F.col("__text").isNotNull()).withColumn("__n", F.row_number().over(w)).where(F.col("__n") <= keep)
     joined = firsts.groupBy("run_id").agg(
         F.array_sort(F.collect_list(F.struct("__n", "__text"))).alias("__parts"))
     counts = messages.groupBy("run_id").agg(
