@@ -8,7 +8,7 @@ inclusion; documents are taken in that order until the words still missing
 are filled. So each source meets its target to within half a document, no
 document exceeds the allowed copies, and the draw repeats exactly.
 
-The order is cut into ranges of rank value. Summing the words per range
+The order is cut into ranges of equal expected size. Summing the words per range
 finds where each range starts, so no task sorts a whole source.
 """
 
@@ -70,16 +70,17 @@ def draw_copies(docs: DataFrame, targets: DataFrame) -> DataFrame:
     ident = ["doc_id", "text_key", "source", "size"]
     counted = docs.groupBy(*ident).agg(F.count(F.lit(1)).alias("rows"))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit("mix"), "doc_id", "text_key"), 11).cast("double") + 0.5) \
-        / float(1 << 53)
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit("mix"), "doc_id", "text_key"), 12).cast("double") + 0.5) \
+        / float(1 << 52)
     odds = lambda p: p / (1 - p)
     ranked = (counted.join(targets.withColumnRenamed("source", "__source"),
                            F.col("source").eqNullSafe(F.col("__source"))).drop("__source")
               .withColumn("certain", F.floor(rate + 1e-12))
               .withColumn("inclusion", F.greatest(rate - F.col("certain"), F.lit(0.0)))
               .withColumn("rank", odds(uniform) / odds(F.greatest("inclusion", F.lit(1e-12))))
-              # A bounded form of the rank with the same order, to cut it into ranges.
-              .withColumn("range", F.floor(F.col("rank") / (1 + F.col("rank")) * RANK_RANGES)))
+              # Inclusion is the same throughout a source, so ranks follow the random numbers,
+              # which cut every source into even ranges, one without a draw included.
+              .withColumn("range", F.floor(uniform * RANK_RANGES)))
     sums = ranked.groupBy("source", "range").agg(F.sum(F.col("size") * F.col("rows")).alias("words"))
     earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     starts = sums.select(F.col("source").alias("__source"), F.col("range").alias("__range"),
