@@ -15,6 +15,7 @@ CASES = [
     (C, "watchlist_members", S.WATCHLIST_MEMBERS_SQL),
     (C, "api_call_log", S.API_CALL_LOG_SQL),
     (C, "endpoint_error_rates", S.ENDPOINT_ERROR_RATES_SQL),
+    (C, "quota_usage", S.QUOTA_USAGE_SQL),
     (C, "latest_run_errors", S.LATEST_RUN_ERRORS_SQL),
     (C, "collection_failures", S.COLLECTION_FAILURES_SQL),
     (C, "run_counters", S.RUN_COUNTERS_SQL),

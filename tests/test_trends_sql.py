@@ -14,6 +14,9 @@ CASES = [
     ("video_view_growth", S.VIDEO_VIEW_GROWTH_SQL),
     ("new_video_arrivals", S.NEW_VIDEO_ARRIVALS_SQL),
     ("top5_tenure", S.TOP5_TENURE_SQL),
+    ("channel_rank_history", S.CHANNEL_RANK_HISTORY_SQL),
+    ("subscriber_gain_frequency", S.SUBSCRIBER_GAIN_FREQUENCY_SQL),
+    ("client_activity_summary", S.CLIENT_ACTIVITY_SUMMARY_SQL),
     ("membership_spans", S.MEMBERSHIP_SPANS_SQL),
     ("snapshot_gaps", S.SNAPSHOT_GAPS_SQL),
     ("monetization_projection", S.MONETIZATION_PROJECTION_SQL),

@@ -16,6 +16,16 @@ from tubelens.functions import last_per_key
 ORDER = ["ingested_at", "src"]
 
 
+def _last_spread(moved: DataFrame, keys: list[str]) -> DataFrame:
+    """The last row of each key, dealt out by the whole key.
+
+    Without this exchange the pick would keep the join's partitioning by
+    channel, so one task would get all rows of a very popular channel, and
+    Spark could not split that channel in the join either.
+    """
+    return last_per_key(moved.repartition(*keys), keys, ORDER)
+
+
 def latest_channel_client(silver_channels: DataFrame) -> DataFrame:
     """Client and owner flag of each channel's last row in (ingested_at, src) order.
 
@@ -39,7 +49,7 @@ def canonical_channels(silver_channels: DataFrame, latest: DataFrame) -> DataFra
         .withColumn("client_name", F.col("__client")) \
         .withColumn("is_owner", F.col("__owner")) \
         .drop("__client", "__owner")
-    return last_per_key(moved, ["client_name", "channel_id", "ingested_at"], ORDER)
+    return _last_spread(moved, ["client_name", "channel_id", "ingested_at"])
 
 
 def canonical_videos(silver_videos: DataFrame, latest: DataFrame) -> DataFrame:
@@ -52,7 +62,7 @@ def canonical_videos(silver_videos: DataFrame, latest: DataFrame) -> DataFrame:
     moved = silver_videos.join(owner, "channel_id", "left") \
         .withColumn("client_name", F.coalesce("__client", "client_name")) \
         .drop("__client")
-    return last_per_key(moved, ["client_name", "channel_id", "video_id", "ingested_at"], ORDER)
+    return _last_spread(moved, ["client_name", "channel_id", "video_id", "ingested_at"])
 
 
 def client_reassignments(silver_channels: DataFrame, latest: DataFrame) -> DataFrame:

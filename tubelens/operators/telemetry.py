@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tubelens.functions import parse_instant, round_ratio_half_even
+from tubelens.functions import global_position, parse_instant, round_ratio_half_even
 from tubelens.operators.collection import (
     CALL_KEY, call_outcomes, channel_lookups, collection_failures,
 )
@@ -27,6 +27,8 @@ MAX_DIGEST = 4000
 DIGEST_SEPARATOR = " | "
 FATAL_MESSAGE = "fatal: no channel could be collected"
 RECENT_RUNS = 20
+QUOTA_ZONE = "America/Los_Angeles"
+QUOTA_ERROR = "quotaExceeded"
 
 RUN_HISTORY_COLUMNS = [
     "run_id", "started_at", "finished_at", "ingested_at", "status", "duration_seconds",
@@ -179,6 +181,27 @@ def call_latency_percentiles(call_log: DataFrame, accuracy: int = 10000) -> Data
                       F.col("__q")[1].alias("p95_ms"), F.col("__q")[2].alias("p99_ms"), "max_ms")
 
 
+def quota_usage(call_log: DataFrame) -> DataFrame:
+    """Each client's share of a day's calls, and the calls it made after the quota ran out.
+
+    Days are those of the API's quota, which starts anew at midnight in
+    California.
+    """
+    day = F.to_date(F.from_utc_timestamp("called_at", QUOTA_ZONE))
+    refused = (F.col("status") == "error") & F.coalesce(F.contains("error_message", F.lit(QUOTA_ERROR)), F.lit(False))
+    calls = call_log.where(F.col("called_at").isNotNull()).select(
+        day.alias("day"), "client_name", "called_at", refused.alias("__refused"))
+    days = calls.groupBy("day").agg(
+        F.count(F.lit(1)).alias("__all"),
+        F.min(F.when(F.col("__refused"), F.col("called_at"))).alias("first_quota_error_at"))
+    # One row a day: as many as the history has days.
+    return calls.join(F.broadcast(days), "day").groupBy("day", "client_name", "__all", "first_quota_error_at").agg(
+        F.count(F.lit(1)).alias("calls"), F.count_if("__refused").alias("quota_errors"),
+        F.count_if(F.col("called_at") > F.col("first_quota_error_at")).alias("calls_after")).select(
+        "day", "client_name", "calls", (F.col("calls") / F.col("__all")).alias("day_share"), "quota_errors",
+        "first_quota_error_at", "calls_after")
+
+
 def repeat_failures(failures: DataFrame) -> DataFrame:
     """Collections that failed in two or more distinct runs."""
     agg = failures.groupBy("client_name", "channel_handle", "stage").agg(
@@ -197,9 +220,9 @@ def latest_run_errors(call_log: DataFrame) -> DataFrame:
     # A single aggregate row: broadcasting it is always safe.
     errors = call_log.join(F.broadcast(latest), F.col("run_id") == F.col("__run"), "inner") \
         .where(F.col("status") == "error")
-    w = Window.partitionBy("run_id").orderBy(F.col("called_at").desc_nulls_last(), "client_name",
-                                             "endpoint", "resource", "page")
-    return errors.select(F.row_number().over(w).cast("bigint").alias("recency"), "run_id",
+    numbered = global_position(errors, [F.col("called_at").desc_nulls_last(), F.col("client_name"),
+                                        F.col("endpoint"), F.col("resource"), F.col("page")], name="recency")
+    return numbered.select("recency", "run_id",
                          "called_at", "endpoint", "resource", "duration_ms", "http_status",
                          "error_type", "error_message")
 

@@ -44,6 +44,19 @@ SELECT run_id, endpoint, count(*) AS calls, count(*) FILTER (WHERE status = 'err
   count(*) FILTER (WHERE http_status = 404) AS not_found
 FROM call_log GROUP BY run_id, endpoint"""
 
+QUOTA_USAGE_SQL = f"""WITH {CALL_LOG_CTE},
+calls AS (
+  SELECT client_name, called_at,
+         CAST((called_at AT TIME ZONE 'UTC') AT TIME ZONE 'America/Los_Angeles' AS DATE) AS day,
+         status = 'error' AND coalesce(contains(error_message, 'quotaExceeded'), false) AS refused
+  FROM call_log WHERE called_at IS NOT NULL),
+days AS (
+  SELECT day, count(*) AS n, min(called_at) FILTER (WHERE refused) AS first_at FROM calls GROUP BY day)
+SELECT day, client_name, count(*) AS calls, CAST(count(*) AS DOUBLE) / any_value(n) AS day_share,
+  count(*) FILTER (WHERE refused) AS quota_errors, min(first_at) AS first_quota_error_at,
+  count(*) FILTER (WHERE called_at > first_at) AS calls_after
+FROM calls JOIN days USING (day) GROUP BY day, client_name"""
+
 LATEST_RUN_ERRORS_SQL = f"""WITH {CALL_LOG_CTE},
 latest AS (SELECT run_id FROM call_log ORDER BY finished_at DESC NULLS LAST, run_id DESC LIMIT 1)
 SELECT CAST(row_number() OVER (ORDER BY called_at DESC NULLS LAST, client_name, endpoint,

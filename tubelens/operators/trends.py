@@ -109,6 +109,66 @@ def top5_tenure(fact_channel: DataFrame) -> DataFrame:
         "first_top5_at", "last_top5_at")
 
 
+def channel_rank_history(fact_channel: DataFrame) -> DataFrame:
+    """Each channel's ranks in time order, and when it first led its watchlist.
+
+    A channel belongs to one client, so a list is as long as the number of
+    snapshots that saw the channel.
+    """
+    steps = F.sort_array(F.collect_list(F.struct("ingested_at", "rank")))
+    return fact_channel.groupBy("client_id", "channel_id").agg(
+        steps.alias("__s"), F.min(F.when(F.col("rank") == 1, F.col("ingested_at"))).alias("first_rank1_at")).select(
+        "client_id", "channel_id", F.col("__s.ingested_at").alias("times"), F.col("__s.rank").alias("ranks"),
+        "first_rank1_at")
+
+
+def subscriber_gain_frequency(growth: DataFrame) -> DataFrame:
+    """How often each channel gains subscribers, and its longest time without a gain.
+
+    Each gain starts a new stretch; the observations without a gain that
+    follow it are the stretch's stall.
+    """
+    keys = ["client_id", "channel_id"]
+    gained = F.col("delta_subscribers") > 0
+    by_time = Window.partitionBy(*keys).orderBy("ingested_at")
+    steps = growth.where(F.col("delta_subscribers").isNotNull() & F.col("ingested_at").isNotNull()) \
+        .withColumn("__stretch", F.count_if(gained).over(by_time))
+    stretches = steps.groupBy(*keys, "__stretch").agg(
+        F.count_if(gained).alias("gains"), F.count_if(F.col("delta_subscribers") < 0).alias("losses"),
+        F.count_if(F.col("delta_subscribers") == 0).alias("unchanged"),
+        F.max(F.when(gained, F.col("ingested_at"))).alias("last_gain_at"))
+    totals = stretches.groupBy(*keys).agg(
+        F.sum("gains").alias("gains"), F.sum("losses").alias("losses"), F.sum("unchanged").alias("unchanged"),
+        F.max("last_gain_at").alias("last_gain_at"),
+        F.max(F.col("losses") + F.col("unchanged")).alias("longest_stall"))
+    changes = F.col("gains") + F.col("losses") + F.col("unchanged")
+    return totals.select(*keys, changes.alias("changes"), "gains", "losses", "unchanged",
+                         (F.col("gains") / changes).alias("gain_share"), "last_gain_at", "longest_stall")
+
+
+def client_activity_summary(silver_channels: DataFrame, silver_videos: DataFrame) -> DataFrame:
+    """Channels and videos seen and views gained per client and UTC day.
+
+    Shared channels count for every client that watches them.
+    """
+    keys = ["client_name", "day"]
+    day = F.to_date("ingested_at").alias("day")
+    none = F.lit(0).cast("bigint")
+    channels = silver_channels.where(F.col("ingested_at").isNotNull()).select("client_name", day, "channel_id") \
+        .groupBy(*keys).agg(F.count_distinct("channel_id").alias("channels"), none.alias("videos"),
+                            none.alias("new_views"))
+    # Lag over all of a video's rows, but only those with a count take part.
+    known = F.col("view_count").isNotNull()
+    w = Window.partitionBy("client_name", "video_id", known).orderBy("ingested_at")
+    gain = F.when(known, F.col("view_count") - F.lag("view_count").over(w))
+    videos = silver_videos.where(F.col("ingested_at").isNotNull()).select("client_name", day, "video_id",
+                                                                         gain.alias("__gain")) \
+        .groupBy(*keys).agg(none.alias("channels"), F.count_distinct("video_id").alias("videos"),
+                            F.coalesce(F.sum("__gain"), none).alias("new_views"))
+    return channels.unionByName(videos).groupBy(*keys).agg(
+        *[F.sum(c).alias(c) for c in ("channels", "videos", "new_views")])
+
+
 def membership_spans(silver_channels: DataFrame) -> DataFrame:
     """When each channel joined and left each client's watchlist."""
     rows = silver_channels.where(F.col("ingested_at").isNotNull())

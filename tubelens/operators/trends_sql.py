@@ -55,6 +55,42 @@ FROM (
   FROM canon_vid WHERE ingested_at IS NOT NULL)
 WHERE rn = 1""")
 
+CHANNEL_RANK_HISTORY_SQL = _q("""SELECT client_id, channel_id,
+  list(ingested_at ORDER BY ingested_at NULLS FIRST) AS times,
+  list(rank ORDER BY ingested_at NULLS FIRST) AS ranks,
+  min(ingested_at) FILTER (WHERE rank = 1) AS first_rank1_at
+FROM fact_ch GROUP BY client_id, channel_id""")
+
+SUBSCRIBER_GAIN_FREQUENCY_SQL = _q("""WITH steps AS (
+  SELECT client_id, channel_id, ingested_at, delta_subscribers AS d,
+         count(CASE WHEN delta_subscribers > 0 THEN 1 END) OVER (
+           PARTITION BY client_id, channel_id ORDER BY ingested_at) AS stretch
+  FROM growth WHERE delta_subscribers IS NOT NULL AND ingested_at IS NOT NULL),
+stalls AS (
+  SELECT client_id, channel_id, max(n) AS longest FROM (
+    SELECT client_id, channel_id, stretch, count(*) FILTER (WHERE d <= 0) AS n
+    FROM steps GROUP BY client_id, channel_id, stretch) GROUP BY client_id, channel_id)
+SELECT client_id, channel_id, count(*) AS changes, count(*) FILTER (WHERE d > 0) AS gains,
+  count(*) FILTER (WHERE d < 0) AS losses, count(*) FILTER (WHERE d = 0) AS unchanged,
+  CAST(count(*) FILTER (WHERE d > 0) AS DOUBLE) / count(*) AS gain_share,
+  max(ingested_at) FILTER (WHERE d > 0) AS last_gain_at, any_value(longest) AS longest_stall
+FROM steps JOIN stalls USING (client_id, channel_id) GROUP BY client_id, channel_id""")
+
+CLIENT_ACTIVITY_SUMMARY_SQL = _q("""WITH gains AS (
+  SELECT client_name, CAST(ingested_at AS DATE) AS day,
+         view_count - lag(view_count) OVER (PARTITION BY client_name, video_id ORDER BY ingested_at) AS gain
+  FROM silver_vid WHERE view_count IS NOT NULL AND ingested_at IS NOT NULL),
+seen AS (
+  SELECT client_name, CAST(ingested_at AS DATE) AS day, channel_id, NULL AS video_id, 0 AS gain
+  FROM silver_ch WHERE ingested_at IS NOT NULL
+  UNION ALL
+  SELECT client_name, CAST(ingested_at AS DATE), NULL, video_id, 0 FROM silver_vid WHERE ingested_at IS NOT NULL
+  UNION ALL
+  SELECT client_name, day, NULL, NULL, coalesce(gain, 0) FROM gains)
+SELECT client_name, day, count(DISTINCT channel_id) AS channels, count(DISTINCT video_id) AS videos,
+  CAST(sum(gain) AS BIGINT) AS new_views
+FROM seen GROUP BY client_name, day""")
+
 TOP5_TENURE_SQL = _q("""WITH flagged AS (
   SELECT client_id, channel_id, ingested_at, coalesce(is_top5, false) AS f FROM fact_ch),
 islands AS (

@@ -121,6 +121,12 @@ def repeat_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return telemetry.repeat_failures(collection.collection_failures(_envelopes(spark, data_dir)))
 
 
+@query
+def quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which clients use up the daily API quota, and when it ran out."""
+    return telemetry.quota_usage(telemetry.api_call_log(_envelopes(spark, data_dir)))
+
+
 @query
 def latest_run_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed calls of the latest collected run."""

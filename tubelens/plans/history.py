@@ -138,14 +138,14 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted engagement of each channel at the newest snapshot."""
     wh = _wh(spark, data_dir)
-    return gold.channel_engagement(wh.video_facts, wh.newest)
+    return gold.channel_engagement(wh.newest_video_facts, wh.newest)
 
 
 @query
 def posting_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Videos per week of each channel at the newest snapshot."""
     wh = _wh(spark, data_dir)
-    return gold.posting_cadence(wh.video_facts, wh.newest)
+    return gold.posting_cadence(wh.newest_video_facts, wh.newest)
 
 
 @query
@@ -190,6 +190,25 @@ def top5_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.top5_tenure(_wh(spark, data_dir).fact_channel_stats)
 
 
+@query
+def channel_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank trajectory of each channel and when it first led its watchlist."""
+    return trends.channel_rank_history(_wh(spark, data_dir).fact_channel_stats)
+
+
+@query
+def subscriber_gain_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each channel gains subscribers and its longest stall."""
+    return trends.subscriber_gain_frequency(_wh(spark, data_dir).mart_channel_growth)
+
+
+@query
+def client_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channels, videos and new views per client and day."""
+    wh = _wh(spark, data_dir)
+    return trends.client_activity_summary(wh.silver_channels, wh.silver_videos)
+
+
 @query
 def membership_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each channel joined and left each client's watchlist."""

@@ -8,10 +8,13 @@ ranking) are written once as staged tables; the rest stay lazy plans.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tubelens.functions import parse_instant
 from tubelens.operators import canonical, gold, serving, silver
 from tubelens.session import materialize
 from tubelens.sources.tables import read_optional
@@ -123,10 +126,32 @@ class Warehouse:
     def newest(self) -> DataFrame:
         return gold.newest_time(self.fact_channel_stats)
 
+    @cached_property
+    def newest_video_facts(self) -> DataFrame:
+        """Video facts of the newest snapshot alone.
+
+        Cleaning and the move to one client both pick rows within one time,
+        so landed rows of other times are dropped before either of them.
+        """
+        if self.video_snapshots is None:
+            videos = gold.at_newest(self.silver_videos, self.newest)
+        else:
+            # One row holds the newest time, so broadcasting it is safe.
+            videos = silver.silver_videos_with_src(self.video_snapshots.join(
+                F.broadcast(self.newest), parse_instant("ingested_at") == F.col("__t"), "left_semi"))
+        if self.rewrite_clients:
+            videos = canonical.canonical_videos(videos, self.channel_owners)
+        return gold.video_facts(videos, self.dim_client)
+
     @cached_property
     def mart_channel_snapshot(self) -> DataFrame:
         return gold.mart_channel_snapshot(self.fact_channel_stats, self.dim_channel,
-                                          self.video_facts)
+                                          self.newest_video_facts)
+
+    @cached_property
+    def snapshot_rows(self) -> DataFrame:
+        """The snapshot mart without its position in the whole mart."""
+        return gold.snapshot_rows(self.fact_channel_stats, self.dim_channel, self.newest_video_facts)
 
     def gold_tables(self) -> dict[str, DataFrame]:
         """The seven published gold tables by name."""
@@ -141,31 +166,33 @@ class Warehouse:
         }
 
 
+class WarehouseTables(dict):
+    """Gold tables of a warehouse by name, each built when it is first asked for.
+
+    Most views need no video history, which is by far the largest part.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__()
+        self.warehouse = warehouse
+
+    def __missing__(self, name: str) -> DataFrame:
+        # The serving views number positions within each client themselves.
+        return getattr(self.warehouse, "snapshot_rows" if name == "mart_channel_snapshot" else name)
+
+
 class Dashboard:
     """Serving views over a set of gold tables, for every client at once."""
 
-    def __init__(self, tables: dict[str, DataFrame], video_history: DataFrame | None = None):
+    def __init__(self, tables: dict[str, DataFrame],
+                 video_history: Callable[[], DataFrame] | None = None):
         self.tables = tables
         self.video_history = video_history
 
     @classmethod
     def from_warehouse(cls, warehouse: Warehouse) -> Dashboard:
-        """Serving views straight from a warehouse's plans.
-
-        The snapshot mart is taken without its whole-mart position, which
-        the serving views replace by a position within each client.
-        """
-        w = warehouse
-        return cls({
-            "dim_client": w.dim_client,
-            "dim_channel": w.dim_channel,
-            "dim_video": w.dim_video,
-            "fact_channel_stats": w.fact_channel_stats,
-            "fact_video_stats": w.fact_video_stats,
-            "mart_channel_growth": w.mart_channel_growth,
-            "mart_channel_snapshot": gold.snapshot_rows(w.fact_channel_stats, w.dim_channel,
-                                                        w.video_facts),
-        }, video_history=w.canonical_videos)
+        """Serving views straight from a warehouse's plans."""
+        return cls(WarehouseTables(warehouse), video_history=lambda: warehouse.canonical_videos)
 
     @cached_property
     def channel_snapshot(self) -> DataFrame:
@@ -192,7 +219,8 @@ class Dashboard:
     def latest_videos(self) -> DataFrame:
         t = self.tables
         return serving.latest_videos(t["fact_video_stats"], t["dim_video"], t["dim_channel"],
-                                     self.comparison_set, self.video_history)
+                                     self.comparison_set,
+                                     self.video_history() if self.video_history else None)
 
     @cached_property
     def gap_to_leader(self) -> DataFrame:
