@@ -27,7 +27,7 @@ def test_unseen_misspellings_are_toxic():
     model = toxicity.train(texts, [1] * 150 + [0] * 150, [1.0] * 300)
 
     def logit(text):
-        return model.logit(np.array([model.word(t) for t in text.split()]))
+        return model.logit(np.array(model.words(text.split())))
 
     for word in INSULTS + ["blockheadd", "nitwitt", "Scoundrels,"]:
         assert logit(" ".join(HARMLESS * 20 + [word] + HARMLESS * 20)) > 0, word

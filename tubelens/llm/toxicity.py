@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import zlib
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,8 @@ from pyspark.sql.types import DoubleType, StructField
 from tubelens.llm.common import held_out, labelled_texts, map_texts, read_documents
 from tubelens.sources.tables import table_path
 
-BUCKETS = 1 << 17
+BUCKET_BITS = 17
+BUCKETS = 1 << BUCKET_BITS
 DIMENSIONS = 8
 NGRAMS = (3, 4, 5, 6, 7, 8)
 WINDOW = 2
@@ -38,15 +40,38 @@ RATE = 0.05
 DECAY = 0.5
 FOCUS = 1.5
 KNOWN_WORDS = 300_000
+LONGEST = 64
+# Texts whose words are looked up together, and words that are hashed together.
+TEXTS_AT_ONCE = 64
+WORDS_AT_ONCE = 20_000
 
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 
-def subwords(token: str) -> list[int]:
-    """Embedding rows of a token: its whole form and its character n-grams, marks stripped."""
-    word = f"<{token.strip(MARKS).lower()[:64]}>"
-    grams = {word}
-    for n in NGRAMS:
-        grams.update(word[i:i + n] for i in range(len(word) - n + 1))
-    return [zlib.crc32(g.encode()) % BUCKETS for g in sorted(grams)]
+
+def subwords(tokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Embedding rows of all tokens, and which token each row belongs to.
+
+    A token has one row for its whole form and one for each of its character
+    n-grams, marks stripped. Rolling hashes over the characters of all
+    tokens at once give the rows of one n-gram length after the other.
+    """
+    words = [f"<{t.strip(MARKS).lower()[:LONGEST]}>" for t in tokens]
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    chars = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").astype(np.uint64)
+    owner = np.repeat(np.arange(len(words)), lengths)
+    left = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(chars))  # characters up to the token's end
+    hashes = [np.fromiter((zlib.crc32(w.encode()) for w in words), np.uint64, len(words))]
+    owners = [np.arange(len(words))]
+    rolling = chars
+    for n in range(2, min(max(NGRAMS), len(chars)) + 1):
+        rolling = rolling[:-1] * _BASE + chars[n - 1:]
+        if n in NGRAMS:
+            inside = left[:len(rolling)] >= n
+            hashes.append(rolling[inside])
+            owners.append(owner[:len(rolling)][inside])
+    mixed = np.concatenate(hashes)
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * _BASE
+    return (mixed >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), np.concatenate(owners)
 
 
 def window_sums(values: np.ndarray) -> np.ndarray:
@@ -64,8 +89,10 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
-    def word(self, token: str) -> float:
-        return float(self.weights[subwords(token)].mean())
+    def words(self, tokens: list[str]) -> list[float]:
+        """Mean weight over the subwords of each token."""
+        rows, owner = subwords(tokens)
+        return (np.bincount(owner, self.weights[rows], len(tokens)) / np.bincount(owner, minlength=len(tokens))).tolist()
 
     def logit(self, word_values: np.ndarray) -> float:
         if not len(word_values):
@@ -92,8 +119,10 @@ def train(texts: list[str], labels: list[int], weights: list[float], seed: int =
         return None
     vocabulary: dict[str, int] = {}
     docs = [[vocabulary.setdefault(t, len(vocabulary)) for t in text.split() or [""]] for text in texts]
-    rows, starts = _flat([subwords(t) for t in vocabulary])
-    sizes = np.diff(np.append(starts, len(rows)))
+    rows, owner = subwords(list(vocabulary))
+    rows = rows[np.argsort(owner, kind="stable")]
+    sizes = np.bincount(owner)
+    starts = np.cumsum(sizes) - sizes
     tokens, offsets = _flat(docs)
     lengths = np.diff(np.append(offsets, len(tokens)))
     end = np.repeat(offsets + lengths, lengths)
@@ -144,17 +173,18 @@ def score_toxicity(df: DataFrame, model: ToxicityModel | None, text: str = "text
         fitted, known = shared.value, {}
         for texts in batches:
             scores = []
-            for value in texts:
-                if fitted is None:
-                    scores.append(0.0)
-                    continue
-                tokens = (value or "").split()
+            for start in range(0, len(texts) if fitted else 0, TEXTS_AT_ONCE):
+                split = [(text or "").split() for text in texts[start:start + TEXTS_AT_ONCE]]
                 if len(known) > KNOWN_WORDS:
                     known.clear()
-                for token in set(tokens).difference(known):
-                    known[token] = fitted.word(token)
-                logit = fitted.logit(np.fromiter(map(known.__getitem__, tokens), np.float64, len(tokens)))
-                scores.append(float(1 / (1 + np.exp(-np.clip(logit, -50, 50)))))
+                fresh = list(set(chain.from_iterable(split)).difference(known))
+                for first in range(0, len(fresh), WORDS_AT_ONCE):
+                    some = fresh[first:first + WORDS_AT_ONCE]
+                    known.update(zip(some, fitted.words(some)))
+                for tokens in split:
+                    logit = fitted.logit(np.fromiter(map(known.__getitem__, tokens), np.float64, len(tokens)))
+                    scores.append(float(1 / (1 + np.exp(-np.clip(logit, -50, 50)))))
+            scores = scores or [0.0] * len(texts)
             yield [scores]
 
     return map_texts(df, F.col(f"`{text}`"), keep or df.columns, [StructField("score", DoubleType())], score_all)
