@@ -34,6 +34,25 @@ def test_unseen_misspellings_are_toxic():
     assert logit(" ".join(HARMLESS * 40)) < 0
 
 
+def test_insults_late_in_texts_without_spaces_count(spark):
+    rng = random.Random(3)
+    made = [("".join(rng.choices(HARMLESS, k=40)), rng.choice(INSULTS)) for _ in range(400)]
+    texts = [t[:150] + word * (i % 2) + t[150:] for i, (t, word) in enumerate(made)]  # made up for this test
+    model = toxicity.train(texts[:300], [i % 2 for i in range(300)], [1.0] * 300)
+    df = spark.createDataFrame(list(enumerate(texts[300:])), "id int, text string")
+    rows = toxicity.score_toxicity(df, model).collect()
+    found = [sum(r["score"] > 0.5 for r in rows if r["row"]["id"] % 2 == toxic) for toxic in (0, 1)]
+    assert found[0] == 0 and found[1] >= 40
+
+
+def test_pieces_of_long_words_hold_every_ngram():
+    for size in (1, 64, 65, 71, 72, 121, 122, 500):
+        word = "".join(chr(0x4E00 + i) for i in range(size))
+        pieces = toxicity.words_of(f"a {word} b")[1:-1]
+        assert max(map(len, pieces)) <= toxicity.LONGEST
+        assert all(any(word[i:i + 8] in p for p in pieces) for i in range(max(1, size - 7)))
+
+
 def test_toxicity_of_odd_rows(spark):
     model = toxicity.train(["nitwit", "table"], [1, 0], [1.0, 1.0])
     df = odd_documents(spark, "'x' AS score")

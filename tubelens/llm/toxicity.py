@@ -5,7 +5,8 @@ one embedding table, so a misspelling never seen in training still shares
 most n-gram vectors with the word it comes from. Word vectors are averaged
 over short windows of the text and a linear softmax scores each window;
 the highest window is the score of the text, so a few toxic words count
-the same in a long text as in a short one. Embeddings and softmax are
+the same in a long text as in a short one. Long runs without a space, as in
+Chinese, Japanese or Thai, are read as several words. Embeddings and softmax are
 trained together in numpy on a bounded sample of labelled texts.
 
 Once trained, a word's share in the softmax is one number. Workers keep
@@ -40,7 +41,10 @@ RATE = 0.05
 DECAY = 0.5
 FOCUS = 1.5
 KNOWN_WORDS = 300_000
+# Words longer than this are read in pieces, short ones so that a toxic part is not averaged away.
 LONGEST = 64
+PIECE = 16
+OVERLAP = max(NGRAMS) - 1
 # Texts whose words are looked up together, and words that are hashed together.
 TEXTS_AT_ONCE = 64
 WORDS_AT_ONCE = 20_000
@@ -48,6 +52,19 @@ WORDS_AT_ONCE = 20_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
+def words_of(text: str) -> list[str]:
+    """The words of a text; one of over ``LONGEST`` characters as pieces of ``PIECE`` characters.
+
+    Neighbouring pieces overlap, so every character n-gram is whole in one of them.
+    """
+    words = text.split()
+    if max(map(len, words), default=0) <= LONGEST:
+        return words
+    bare = (w.strip(MARKS) if len(w) > LONGEST else w for w in words)
+    return [piece for w in bare for piece in (
+        [w] if len(w) <= LONGEST else [w[i:i + PIECE] for i in range(0, len(w) - OVERLAP, PIECE - OVERLAP)])]
+
+
 def subwords(tokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Embedding rows of all tokens, and which token each row belongs to.
 
@@ -55,7 +72,7 @@ def subwords(tokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
     n-grams, marks stripped. Rolling hashes over the characters of all
     tokens at once give the rows of one n-gram length after the other.
     """
-    words = [f"<{t.strip(MARKS).lower()[:LONGEST]}>" for t in tokens]
+    words = [f"<{t.strip(MARKS).lower()}>" for t in tokens]
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     chars = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").astype(np.uint64)
     owner = np.repeat(np.arange(len(words)), lengths)
@@ -106,6 +123,12 @@ def _flat(groups: list) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([np.asarray(g, np.int64) for g in groups]), np.concatenate(([0], np.cumsum(lengths)[:-1]))
 
 
+def _rows_by_word(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Embedding rows of the words, one word after the other, and how many each has."""
+    rows, owner = subwords(words)
+    return rows[np.argsort(owner, kind="stable")].astype(np.int32), np.bincount(owner)
+
+
 def train(texts: list[str], labels: list[int], weights: list[float], seed: int = 7) -> ToxicityModel | None:
     """Fit embeddings and softmax jointly by Adam; None unless both labels occur.
 
@@ -118,11 +141,10 @@ def train(texts: list[str], labels: list[int], weights: list[float], seed: int =
     if len(set(labels)) < 2:
         return None
     vocabulary: dict[str, int] = {}
-    docs = [[vocabulary.setdefault(t, len(vocabulary)) for t in text.split() or [""]] for text in texts]
-    rows, owner = subwords(list(vocabulary))
-    rows = rows[np.argsort(owner, kind="stable")]
-    sizes = np.bincount(owner)
-    starts = np.cumsum(sizes) - sizes
+    docs = [[vocabulary.setdefault(t, len(vocabulary)) for t in words_of(text) or [""]] for text in texts]
+    words = list(vocabulary)
+    blocks = [_rows_by_word(words[i:i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE)]
+    sizes = np.concatenate([counts for _, counts in blocks])
     tokens, offsets = _flat(docs)
     lengths = np.diff(np.append(offsets, len(tokens)))
     end = np.repeat(offsets + lengths, lengths)
@@ -138,7 +160,9 @@ def train(texts: list[str], labels: list[int], weights: list[float], seed: int =
     moments = [[np.zeros_like(p), np.zeros_like(p)] for p in (table, soft, bias)]
     for step in range(1, EPOCHS + 1):
         lean = soft[:, 1] - soft[:, 0]
-        value = np.add.reduceat((table @ lean)[rows], starts) / sizes
+        weights_of = table @ lean
+        value = np.concatenate([np.add.reduceat(weights_of[rows], np.cumsum(counts) - counts)
+                                for rows, counts in blocks]) / sizes
         total = np.concatenate(([0.0], np.cumsum(value[tokens], dtype=np.float64)))
         window = (total[stop] - total[here]) / WINDOW
         focus = np.exp(np.minimum(FOCUS * (window - np.maximum.reduceat(window, offsets)[text_of]), 0))
@@ -149,7 +173,8 @@ def train(texts: list[str], labels: list[int], weights: list[float], seed: int =
         pull = focus * error[text_of] / WINDOW
         reach = np.bincount(here, pull, len(tokens) + 1) - np.bincount(stop, pull, len(tokens) + 1)
         per_word = np.bincount(tokens, np.cumsum(reach)[:-1], len(sizes)) / sizes
-        per_row = np.bincount(rows, np.repeat(per_word, sizes), BUCKETS).astype(np.float32)
+        per_row = sum(np.bincount(rows, np.repeat(per_word[i * WORDS_AT_ONCE:][:len(counts)], counts), BUCKETS)
+                      for i, (rows, counts) in enumerate(blocks)).astype(np.float32)
         side = np.array([-1.0, 1.0], np.float32)
         grads = [np.outer(per_row, lean), np.outer(table.T @ per_row, side), error.sum() * side]
         for param, grad, (m, v) in zip((table, soft, bias), grads, moments):
@@ -174,7 +199,7 @@ def score_toxicity(df: DataFrame, model: ToxicityModel | None, text: str = "text
         for texts in batches:
             scores = []
             for start in range(0, len(texts) if fitted else 0, TEXTS_AT_ONCE):
-                split = [(text or "").split() for text in texts[start:start + TEXTS_AT_ONCE]]
+                split = [words_of(text or "") for text in texts[start:start + TEXTS_AT_ONCE]]
                 if len(known) > KNOWN_WORDS:
                     known.clear()
                 fresh = list(set(chain.from_iterable(split)).difference(known))
