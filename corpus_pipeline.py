@@ -47,8 +47,13 @@ def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without a letter and those whose language stays unclear."""
+    """Drop texts without a letter and those whose language stays unclear.
+
+    If no document says its language, none can be learned, and every text with a letter stays.
+    """
     model = learn_languages(docs.where(~held_out(F.col("doc_id"))))
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = identify_language(docs, model)
     return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select("row.*")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.rows import empty_documents, odd_documents, prose
@@ -30,6 +31,13 @@ def test_decisions_take_effect(spark):
     assert mixed.columns == docs.columns and max(r["count"] for r in mixed.groupBy("doc_id").count().collect()) <= 3
 
 
+def test_texts_stay_if_no_language_is_known(spark):
+    docs = odd_documents(spark).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 1, 2, 2, 6, 7, 8, 10]
+
+
 def test_an_empty_table_goes_through(spark):
     if not os.environ.get("TOKENIZER_DIR"):
         pytest.skip("TOKENIZER_DIR is not set")
