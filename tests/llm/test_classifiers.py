@@ -90,3 +90,9 @@ def test_the_learning_sample_is_bounded(spark):
     assert counts == {"rare": 50, "common": 4950}
     assert sum(r["label"] == "rare" for r in rows) == 50
     assert 60 < sum(r["label"] == "common" for r in rows) < 150
+
+
+def test_copies_do_not_crowd_texts_out_of_the_learning_sample(spark):
+    df = spark.range(30_000).selectExpr("concat('text ', id % 20) AS text", "'copied' AS label")
+    rows, counts = labelled_texts(df, "text", "label", 400, 1000)
+    assert len(rows) == 20 and counts == {"copied": 30_000}

@@ -91,20 +91,22 @@ def labelled_texts(df: DataFrame, text: str, label: str, per_label: int,
                    max_chars: int) -> tuple[list, dict]:
     """About ``per_label`` different texts of every label, and how many rows each label has.
 
-    Texts are taken by their hash, so reruns agree. Texts longer than
+    Texts are taken by their hash, so reruns agree, and copies of a text
+    leave the others' chances as they are. Texts longer than
     ``max_chars`` teach nothing here, which bounds what the caller holds to
     ``per_label * max_chars`` characters a label. Rows without a text or a
     label are left out. The labels themselves must be few.
     """
     usable = df.select(F.col(text).alias("text"), F.col(label).alias("label")).where(
         F.col("label").isNotNull() & (F.char_length("text") <= max_chars) & (F.char_length("text") > 0))
-    counts = {r["label"]: r["count"] for r in usable.groupBy("label").count().collect()}
-    if not counts:
+    sizes = (usable.groupBy("label", F.xxhash64("text").alias("key")).agg(F.count(F.lit(1)).alias("rows"))
+             .groupBy("label").agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("texts")).collect())
+    if not sizes:
         return [], {}
     share = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003.0
     taken = F.lit(False)
-    for value, n in counts.items():
-        taken = taken | ((F.col("label") == F.lit(value)) & (share < per_label / n))
+    for size in sizes:
+        taken = taken | ((F.col("label") == F.lit(size["label"])) & (share < per_label / size["texts"]))
     rows = (usable.where(taken).groupBy("label", F.xxhash64("text").alias("key"))
             .agg(F.min("text").alias("text")).select("key", "text", "label").collect())
-    return sorted(rows, key=lambda r: (r["key"], str(r["label"]))), counts
+    return sorted(rows, key=lambda r: (r["key"], str(r["label"]))), {r["label"]: r["rows"] for r in sizes}
