@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 
 from tests.llm.rows import empty_documents, odd_documents, prose
-from tubelens.llm.source_mix import cyclic_weight, mix_sources, source_targets
+from tubelens.llm.source_mix import cyclic_weight, draw_copies, mix_sources, source_targets
 
 
 def plain_targets(sizes: dict, weights: dict, most: int = 3) -> dict:
@@ -47,6 +47,25 @@ def test_taken_words_meet_the_targets(spark):
     assert sorted(map(str, mix_sources(df.repartition(5)).collect())) == sorted(map(str, out))
 
 
+def drawn(spark, sizes, target):
+    """Sizes of the documents that one source gives for a target in words."""
+    docs = spark.createDataFrame([(i, i, "a", n) for i, n in enumerate(sizes)],
+                                 "doc_id long, text_key long, source string, size long")
+    targets = spark.createDataFrame([("a", sum(sizes), float(target))], "source string, source_size long, target double")
+    return [r["size"] for r in draw_copies(docs, targets).collect() for _ in range(r["copies"])]
+
+
+@pytest.mark.parametrize("long, target", [(400, 300), (401, 150), (300, 450), (500, 700)])
+def test_short_documents_fill_what_a_long_one_leaves(spark, long, target):
+    assert abs(sum(drawn(spark, [long] + [10] * 60, target)) - target) <= 5
+
+
+def test_longer_documents_are_likelier_drawn(spark):
+    taken = drawn(spark, [16] * 2000 + [64] * 2000, 40_000)
+    assert abs(sum(taken) - 40_000) <= 8
+    assert 1.7 < taken.count(64) / taken.count(16) < 2.4
+
+
 def test_odd_rows(spark):
     df = odd_documents(spark, "1 AS size")
     assert mix_sources(df).count() == df.count()
