@@ -31,6 +31,17 @@ def test_terms_outside_the_band_are_left_out(spark):
     assert terms == {"", "some"}
 
 
+def test_edited_texts_without_a_term_in_the_band_stay_alike(spark):
+    words = [f"w{i}" for i in range(100)]
+    df = spark.createDataFrame([(" ".join(words), " ".join(words[:98] + ["new"]), " ".join(f"v{i}" for i in range(100)))],
+                               "text string, edited string, other string")
+    band = frequency_band(spark.range(50).selectExpr("concat('common ', id % 10) AS text"), least=0.05, most=0.5)
+    prints = [fingerprint_texts(df, band, text=c).first()["fingerprint"] for c in df.columns]
+    found = spark.createDataFrame([tuple(prints)], "a string, b string, c string").select(
+        likeness(F.col("a"), F.col("b")), likeness(F.col("a"), F.col("c"))).first()
+    assert found[0] > 0.25 and found[1] < 0.1
+
+
 def test_odd_rows(spark):
     df = odd_documents(spark, "0 AS fingerprint")
     rows = fingerprint_texts(df, frequency_band(df)).collect()

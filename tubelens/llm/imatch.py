@@ -21,6 +21,8 @@ from tubelens.session import materialize
 
 LEAST_SHARE = 0.001
 MOST_SHARE = 0.1
+# A text with fewer terms in the band is known by all its terms.
+FEWEST_TERMS = 4
 # Each division deals the band's terms at random to so many lexicons, of which the first ones are used.
 DIVISIONS = (16, 16, 64, 64, 256, 256)
 LEXICONS_PER_DIVISION = 12
@@ -90,16 +92,20 @@ def _slots(filed: Column) -> Column:
 def fingerprint_texts(df: DataFrame, band: DataFrame, text: str = "text", keep=None) -> DataFrame:
     """The fingerprint of every text, as ``row`` (the ``keep`` columns, by default all) and ``fingerprint``.
 
-    Equal texts have equal fingerprints. A text without a term in the band,
-    such as a null or empty one, is known by the hash of its whole text.
+    Equal texts have equal fingerprints. A text with too few terms in the
+    band, as in a language that few documents use, fills its slots from all
+    its terms. One without any term, such as a null or empty text, is known
+    by the hash of its whole text.
     The band becomes a set inside the expression (its size is bounded by its
     least share, see above), so texts are not shuffled.
     """
     value = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     known = ", ".join(str(r["code"]) for r in band.where("code IS NOT NULL").select("code").distinct().collect())
     named = df.select(F.struct(*[F.col(f"`{c}`") for c in keep or df.columns]).alias("row"), value.alias("text"))
-    codes = F.expr(f"""array_distinct(filter(transform(split(lower(text), '{NO_TERM}'), term -> {CODE}),
-                                             code -> code IN ({known or "NULL"})))""")
+    codes = F.expr(f"""transform(array(transform(split(lower(text), '{NO_TERM}'), term -> {CODE})), every ->
+        transform(array(array_distinct(filter(every, code -> code IN ({known or "NULL"})))), own ->
+            if(size(own) >= {FEWEST_TERMS}, own,
+               array_distinct(array_remove(every, {CODE.replace("term", "''")}))))[0])[0]""")
     slots = _with(codes, lambda own: F.when(F.size(own) > 0, F.array_join(_with(_filed_terms(own), _slots), " ")))
     return named.select("row", F.coalesce(slots, F.concat(F.lit("="), F.hex(F.xxhash64("text")))).alias("fingerprint"))
 
