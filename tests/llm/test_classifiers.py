@@ -45,11 +45,38 @@ def test_insults_late_in_texts_without_spaces_count(spark):
     assert found[0] == 0 and found[1] >= 40
 
 
+def test_the_length_of_a_text_without_spaces_does_not_matter(spark):
+    rng = random.Random(4)
+
+    def made(size, toxic):  # made up for this test
+        text = "".join(rng.choices(HARMLESS, k=20))
+        at = rng.randrange(size - 12)
+        return (text[:at] + rng.choice(INSULTS) * toxic + text[at:])[:size]
+
+    texts = [made(rng.choice([40, 60, 70, 90]), i % 2) for i in range(400)]
+    model = toxicity.train(texts, [i % 2 for i in range(400)], [1.0] * 400)
+    found = {}
+    for size in (60, 64, 65, 70):
+        df = spark.createDataFrame([(made(size, 1),) for _ in range(400)], "text string")
+        found[size] = sum(r["score"] > 0.5 for r in toxicity.score_toxicity(df, model).collect())
+    assert min(found.values()) > 320 and max(found.values()) - min(found.values()) < 40, found
+
+
+def test_labels_join_texts_by_id(spark):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'same', concat('text ', id)) AS text").unionByName(
+        spark.createDataFrame([(1, "another text of one id"), (None, "x"), (7000, None), (7001, "")], "doc_id long, text string"))
+    labels = spark.range(8000).selectExpr("id AS doc_id", "if(id = 2, null, int(id < 100)) AS toxic")
+    rows, counts = toxicity.labelled_sample(docs, labels, 300, 1000)
+    assert counts == {0: 2900, 1: 100}
+    assert sum(r["toxic"] for r in rows) == 100 - 34 + 1 and 200 < sum(r["toxic"] == 0 for r in rows) < 400
+    assert toxicity.learn_toxicity(docs, labels.where("false")) is None
+
+
 def test_pieces_of_long_words_hold_every_ngram():
-    for size in (1, 64, 65, 71, 72, 121, 122, 500):
+    for size in (1, 16, 17, 25, 26, 64, 65, 500):
         word = "".join(chr(0x4E00 + i) for i in range(size))
         pieces = toxicity.words_of(f"a {word} b")[1:-1]
-        assert max(map(len, pieces)) <= toxicity.LONGEST
+        assert max(map(len, pieces)) <= toxicity.PIECE
         assert all(any(word[i:i + 8] in p for p in pieces) for i in range(max(1, size - 7)))
 
 

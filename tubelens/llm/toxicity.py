@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
-from tubelens.llm.common import held_out, labelled_texts, map_texts, read_documents
+from tubelens.llm.common import held_out, map_texts, read_documents
+from tubelens.session import materialize
 from tubelens.sources.tables import table_path
 
 BUCKET_BITS = 17
@@ -41,8 +42,7 @@ RATE = 0.05
 DECAY = 0.5
 FOCUS = 1.5
 KNOWN_WORDS = 300_000
-# Words longer than this are read in pieces, short ones so that a toxic part is not averaged away.
-LONGEST = 64
+# Longer words are read in pieces of this size, so that a toxic part is not averaged away.
 PIECE = 16
 OVERLAP = max(NGRAMS) - 1
 # Texts whose words are looked up together, and words that are hashed together.
@@ -53,16 +53,16 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def words_of(text: str) -> list[str]:
-    """The words of a text; one of over ``LONGEST`` characters as pieces of ``PIECE`` characters.
+    """The words of a text; one of over ``PIECE`` characters as pieces of that size.
 
     Neighbouring pieces overlap, so every character n-gram is whole in one of them.
     """
     words = text.split()
-    if max(map(len, words), default=0) <= LONGEST:
+    if max(map(len, words), default=0) <= PIECE:
         return words
-    bare = (w.strip(MARKS) if len(w) > LONGEST else w for w in words)
+    bare = (w.strip(MARKS) if len(w) > PIECE else w for w in words)
     return [piece for w in bare for piece in (
-        [w] if len(w) <= LONGEST else [w[i:i + PIECE] for i in range(0, len(w) - OVERLAP, PIECE - OVERLAP)])]
+        [w] if len(w) <= PIECE else [w[i:i + PIECE] for i in range(0, len(w) - OVERLAP, PIECE - OVERLAP)])]
 
 
 def subwords(tokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -215,21 +215,42 @@ def score_toxicity(df: DataFrame, model: ToxicityModel | None, text: str = "text
     return map_texts(df, F.col(f"`{text}`"), keep or df.columns, [StructField("score", DoubleType())], score_all)
 
 
-def learn_toxicity(labelled: DataFrame, texts_per_label: int = TEXTS_PER_LABEL,
+def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, max_chars: int) -> tuple[list, dict]:
+    """About ``per_label`` different texts of either label, and how many documents each label has.
+
+    Documents meet their labels by id, with the hash of their text in place
+    of the text. Only the chosen texts, whose number and length the
+    parameters bound, are read after that.
+    """
+    key = F.xxhash64("text")
+    narrow = docs.where(F.char_length("text").between(1, max_chars)).select("doc_id", key.alias("key"))
+    known = materialize(narrow.join(labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic"), "doc_id").groupBy(
+        "toxic", "key").agg(F.count(F.lit(1)).alias("docs"), F.min("doc_id").alias("doc_id")), "labelled")
+    sizes = known.groupBy("toxic").agg(F.sum("docs").alias("docs"), F.count(F.lit(1)).alias("texts")).collect()
+    share = F.pmod("key", F.lit(1_000_003)) / 1_000_003.0
+    taken = F.lit(False)
+    for size in sizes:
+        taken = taken | ((F.col("toxic") == size["toxic"]) & (share < per_label / size["texts"]))
+    chosen = F.broadcast(known.where(taken).select("doc_id", "key", "toxic"))
+    rows = docs.join(chosen, (docs["doc_id"] == chosen["doc_id"]) & (key == chosen["key"])).groupBy("key", "toxic").agg(
+        F.min("text").alias("text")).collect()
+    return sorted(rows, key=lambda r: (r["key"], r["toxic"])), {r["toxic"]: r["docs"] for r in sizes}
+
+
+def learn_toxicity(docs: DataFrame, labels: DataFrame, texts_per_label: int = TEXTS_PER_LABEL,
                    max_chars: int = MAX_TRAINING_CHARS) -> ToxicityModel | None:
-    """Train on rows of (text, toxic); the sample is bounded by the two parameters."""
-    rows, counts = labelled_texts(labelled, "text", "toxic", texts_per_label, max_chars)
-    taken = {label: sum(r["label"] == label for r in rows) for label in counts}
-    return train([r["text"] for r in rows], [int(r["label"]) for r in rows],
-                 [counts[r["label"]] / taken[r["label"]] for r in rows])
+    """Train on documents (doc_id, text) with labels (doc_id, toxic); the last two parameters bound the sample."""
+    rows, counts = labelled_sample(docs, labels, texts_per_label, max_chars)
+    taken = {label: sum(r["toxic"] == label for r in rows) for label in counts}
+    return train([r["text"] for r in rows], [int(r["toxic"]) for r in rows],
+                 [counts[r["toxic"]] / taken[r["toxic"]] for r in rows])
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from the labels outside the held-out fold."""
     docs = read_documents(spark, data_dir)
     labels = spark.read.parquet(table_path(data_dir, "labels")).where(~held_out(F.col("doc_id")))
-    model = learn_toxicity(docs.select("doc_id", "text").join(
-        labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic"), "doc_id"))
+    model = learn_toxicity(docs.select("doc_id", "text"), labels)
     scored = score_toxicity(docs, model, keep=["doc_id"])
     return scored.select("row.doc_id", held_out(F.col("row.doc_id")).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
