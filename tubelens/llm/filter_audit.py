@@ -40,7 +40,7 @@ MOST_CAPITALS_PERCENT = 3
 SYMBOLS = b"#$%&*|"
 
 # Texts of one matrix shard, and texts whose words share one group of the dictionary.
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 8 << 20
 GROUP_BYTES = 256 << 20
 
 CAPITALS = np.zeros(256, bool)
