@@ -41,7 +41,7 @@ SYMBOLS = b"#$%&*|"
 
 # Texts of one matrix shard, and texts whose words share one group of the dictionary.
 SHARD_BYTES = 8 << 20
-GROUP_BYTES = 256 << 20
+GROUP_BYTES = 32 << 20
 
 CAPITALS = np.zeros(256, bool)
 CAPITALS[ord("A"):ord("Z") + 1] = True
