@@ -40,7 +40,7 @@ MOST_CAPITALS_PERCENT = 3
 SYMBOLS = b"#$%&*|"
 
 # Texts of one matrix shard, and texts whose words share one group of the dictionary.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
 GROUP_BYTES = 32 << 20
 
 CAPITALS = np.zeros(256, bool)
@@ -90,18 +90,23 @@ def count_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.n
     The matrix is given by the ends of its rows, its columns (places in the
     list of words) and its counts. Words are split at ASCII white space alone.
     """
-    split = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
-    row = np.repeat(np.arange(len(texts)), np.diff(split.offsets.to_numpy()))
+    split = pc.ascii_split_whitespace(texts)
+    lengths = np.diff(split.offsets.to_numpy())
     coded = split.flatten().dictionary_encode()
-    words, codes = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
+    del split
+    words, codes = coded.dictionary, coded.indices.to_numpy()
+    width = max(len(words), 1)
+    cells = np.repeat(np.arange(0, len(texts) * width, width), lengths)
+    cells += codes
     empty = pc.index(words, "").as_py()  # white space at either end of a text gives an empty piece
     if empty >= 0:
-        row, codes = row[codes != empty], codes[codes != empty]
-        codes -= codes > empty
-        words = pa.concat_arrays([words[:empty], words[empty + 1:]])
-    cells = np.sort(row * max(len(words), 1) + codes)
+        cells = cells[codes != empty]
+    cells.sort()
     starts = np.flatnonzero(np.diff(cells, prepend=-1))
-    rows, columns = np.divmod(cells[starts], max(len(words), 1))
+    rows, columns = np.divmod(cells[starts], width)
+    if empty >= 0:
+        columns -= columns > empty
+        words = pa.concat_arrays([words[:empty], words[empty + 1:]])
     return words, np.searchsorted(rows, np.arange(len(texts)), side="right"), columns, np.diff(starts, append=len(cells))
 
 
