@@ -10,8 +10,8 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["watchlists", "channel_snapshots", "video_snapshots", "call_envelopes", "run_history",
-          "layer_captures"]
+TABLES = ["watchlists", "active_watchlists", "saved_views", "channel_snapshots", "video_snapshots",
+          "call_envelopes", "run_history", "layer_captures"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tubelens.functions import duration_seconds, parse_counter, round_ratio_half_even
 from tubelens.operators import serving, telemetry
+from tubelens.operators.collection import call_outcomes
 from tubelens.plans.warehouse import Dashboard, Warehouse
 from tubelens.schemas import CALL_ENVELOPES, CHANNEL_SNAPSHOTS, LAYER_CAPTURES, VIDEO_SNAPSHOTS
 from tubelens.sources import watchlists as wl
@@ -197,7 +198,7 @@ def test_run_counters_and_status(spark, case, expected):
               "all_403": _envelope("r", "@b", 403, None, 2)}[case]
     first = _envelope("r", "@a", 403, None, 1) if case == "all_403" else good
     env = spark.createDataFrame([first, second], CALL_ENVELOPES)
-    counters = telemetry.run_counters(env)
+    counters = telemetry.run_counters(call_outcomes(env))
     row = counters.join(telemetry.run_status(counters), "run_id").first()
     assert (row.status, row.api_errors, row.pipeline_errors, row.total_errors) == expected
 

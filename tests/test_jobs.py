@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tubelens.plans import collection, jobs
+from tubelens.plans import collection, jobs, runs
 from tubelens.sources.lake import GoldLoadError, Lake
 
 TABLES = ["watchlists", "channel_snapshots", "video_snapshots", "call_envelopes", "run_history",
@@ -24,7 +24,7 @@ def _copy_tables(src: str, dest: str) -> str:
 
 
 def test_collect_run_writes_every_layer(spark, sf_tiny):
-    records = jobs.collect_run(spark, sf_tiny).collect()
+    records = runs.collect_run(spark, sf_tiny).collect()
     statuses = {r.run_id: r.status for r in collection.run_status(spark, sf_tiny).collect()}
     assert {r.run_id: r.status for r in records} == statuses
     assert all(r.finished_at is not None and r.duration_seconds >= 0 for r in records)
@@ -39,7 +39,7 @@ def test_refused_configuration_records_error_runs(spark, sf_tiny, scratch):
     pq.write_table(pa.concat_tables([table, extra.cast(table.schema)]), f"{data}/watchlists.parquet")
     with pytest.raises(Exception):
         jobs.land_collected_runs(spark, data)
-    records = jobs.collect_run(spark, data).collect()
+    records = runs.collect_run(spark, data).collect()
     assert records and all(r.status == "error" for r in records)
     assert all("Empty Client" in r.error_message for r in records)
     assert all(r.gold_rows == 0 for r in records)
@@ -48,10 +48,11 @@ def test_refused_configuration_records_error_runs(spark, sf_tiny, scratch):
 def test_telemetry_replay_adds_nothing(spark, sf_tiny, scratch):
     lake = Lake(spark, scratch)
     env = jobs.read_table(spark, sf_tiny, "call_envelopes")
-    records = jobs.run_records(env, jobs.read_table(spark, sf_tiny, "watchlists"))
-    first = sorted(map(tuple, jobs.append_telemetry(spark, sf_tiny, lake, records).collect()))
+    lake.upsert_runs(jobs.stored_history(spark, sf_tiny))
+    records = jobs.run_records(env, jobs.read_outcomes(spark, sf_tiny))
+    first = sorted(map(tuple, jobs.append_telemetry(lake, records, env).collect()))
     calls = lake.read("telemetry", "api_calls").count()
-    second = sorted(map(tuple, jobs.append_telemetry(spark, sf_tiny, lake, records).collect()))
+    second = sorted(map(tuple, jobs.append_telemetry(lake, records, env).collect()))
     assert first == second
     assert lake.read("telemetry", "api_calls").count() == calls == \
         collection.api_call_log(spark, sf_tiny).count()
@@ -98,16 +99,18 @@ def test_layer_volumes_and_sync(spark, sf_tiny):
 
 def test_error_digest_is_bounded_and_ends_with_the_fatal_message(spark):
     from tubelens.operators import telemetry
+    from tubelens.operators.collection import call_outcomes
     from tubelens.schemas import CALL_ENVELOPES
     # Made-up failing lookups with long error texts.
     rows = [("r", "2026-03-02T00:00:00+00:00", "k", "channels.list", f"@h{i:03d}", 0,
              f"2026-03-02T00:00:{i % 60:02d}.{i:06d}+00:00", "2026-03-02T00:01:00+00:00", 403,
              "HttpError", "quota " + "x" * 2500, None) for i in range(40)]
     env = spark.createDataFrame(rows, CALL_ENVELOPES)
-    counters = telemetry.run_counters(env)
-    row = telemetry.run_error_digest(env, counters).first()
+    outcomes = call_outcomes(env)
+    row = telemetry.run_error_digest(outcomes, telemetry.run_counters(outcomes)).first()
     assert row.fatal and row.api_messages == 40 and row.pipeline_messages == 40
     assert len(row.error_message) == telemetry.MAX_DIGEST
     assert row.error_message.startswith("@h000: quota ")
-    single = telemetry.run_error_digest(env.limit(1), telemetry.run_counters(env.limit(1))).first()
+    outcomes = call_outcomes(env.limit(1))
+    single = telemetry.run_error_digest(outcomes, telemetry.run_counters(outcomes)).first()
     assert single.error_message.endswith(telemetry.FATAL_MESSAGE)

@@ -12,7 +12,7 @@ from tubelens.operators import silver, telemetry
 from tubelens.plans import collection, history
 from tubelens.sources.lake import Lake
 from tubelens.streaming.calls import run_call_stream
-from tubelens.streaming.snapshots import run_snapshot_streams
+from tubelens.streaming.snapshots import run_snapshot_stream
 
 
 def _split(src: str, dest_dir: str, prefix: str, parts: int, order=None) -> list[str]:
@@ -45,20 +45,23 @@ def test_snapshot_stream_equals_batch_across_restart_and_replay(spark, sf_tiny,
     # First arrival: two files of each table, then the stream stops.
     for path in ch[:2] + vid[:2]:
         shutil.copy(path, landing)
-    run_snapshot_streams(spark, *sources, lake)
+    run_snapshot_stream(spark, *sources, lake)
     # Restart: the rest arrives, plus a replay of a file already folded.
     for path in ch[2:] + vid[2:]:
         shutil.copy(path, landing)
     shutil.copy(ch[0], os.path.join(landing, "channel_snapshots-replay.parquet"))
-    run_snapshot_streams(spark, *sources, lake)
+    run_snapshot_stream(spark, *sources, lake)
 
     streamed = lake.silver("channels").select(*silver.SILVER_CHANNEL_COLUMNS)
     batch = history.silver_channels(spark, sf_tiny)
     assert sorted(rows_of_spark(streamed), key=repr) == sorted(rows_of_spark(batch), key=repr)
     videos = lake.silver("videos").select(*silver.SILVER_VIDEO_COLUMNS)
-    assert videos.count() == history.silver_videos(spark, sf_tiny).count()
+    expected = history.silver_videos(spark, sf_tiny)
+    assert sorted(rows_of_spark(videos), key=repr) == sorted(rows_of_spark(expected), key=repr)
     gold = lake.load_gold()
-    assert gold["fact_channel_stats"].count() == history.fact_channel_stats(spark, sf_tiny).count()
+    for table in ("fact_channel_stats", "fact_video_stats", "dim_video", "mart_channel_snapshot"):
+        batch = getattr(history, table)(spark, sf_tiny)
+        assert sorted(rows_of_spark(gold[table]), key=repr) == sorted(rows_of_spark(batch), key=repr), table
 
 
 def test_call_stream_equals_batch_with_redelivery(spark, sf_tiny, scratch):

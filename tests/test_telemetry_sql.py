@@ -7,6 +7,7 @@ import pytest
 from tests.compare import assert_same, duck
 from tubelens.operators import telemetry_sql as S
 from tubelens.plans import collection as C
+from tubelens.plans import jobs as J
 from tubelens.plans import operations as O
 
 CASES = [
@@ -56,12 +57,12 @@ def test_jobs_match_reference_sql(spark, data_root, name, sql):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name,sql", [("bronze_videos", S.BRONZE_VIDEOS_SQL),
-                                      ("bronze_land", S.BRONZE_LAND_SQL)],
+@pytest.mark.parametrize("landing,sql", [(C.bronze_videos, S.BRONZE_VIDEOS_SQL),
+                                         (J.bronze_land, S.BRONZE_LAND_SQL)],
                          ids=["bronze_videos", "bronze_land"])
-def test_landing_matches_reference_sql(spark, data_root, folder, name, sql):
+def test_landing_matches_reference_sql(spark, data_root, folder, landing, sql):
     data_dir = f"{data_root}/{folder}"
-    assert_same(getattr(C, name)(spark, data_dir), duck(data_dir), sql)
+    assert_same(landing(spark, data_dir), duck(data_dir), sql)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -1,16 +1,21 @@
 """From raw API call envelopes to bronze rows, fetch manifests and failures.
 
-An envelope is one API call with its response text. Identical envelopes
-(redeliveries) count once; for each call key the envelope with the latest
-``called_at`` is the call's outcome, so a partial re-collection of a run
-replaces the calls it repeats. Bodies are parsed with declared schemas;
-a body that does not parse is recorded as such, never guessed at.
+An envelope is one API call with its response text. :func:`call_outcomes`
+reads each response once, right where it is scanned, and keeps only the
+fields that bronze needs, so no response text is ever shuffled. Identical
+envelopes (redeliveries) count once; for each call key the envelope with the
+latest ``called_at`` is the call's outcome, so a partial re-collection of a
+run replaces the calls it repeats. Everything else works on outcomes. A body
+that does not parse is recorded as such, never guessed at.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tubelens.functions import (
     first_per_key, handle_slug, last_per_key, parse_instant, source_name,
@@ -33,36 +38,66 @@ UNPARSABLE = "unparsable body"
 _CORRUPT = "_corrupt"
 
 
-def _with_corrupt(schema):
-    from pyspark.sql.types import StringType, StructField, StructType
-    return StructType([*schema.fields, StructField(_CORRUPT, StringType(), True)])
+def parse_body(body: Column, schema: StructType) -> Column:
+    """Parse a response body; text that does not parse gives null."""
+    checked = StructType([*schema.fields, StructField(_CORRUPT, StringType(), True)])
+    parsed = F.from_json(body, checked, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    return F.when(parsed[_CORRUPT].isNull(), parsed)
+
+
+def _channel(body: Column) -> Column:
+    """The channel that a lookup found; null if it found none."""
+    item = F.try_element_at(body["items"], F.lit(1))
+    return F.when(F.size(body["items"]) > 0, F.struct(
+        item["id"].alias("channel_id"), item["snippet"]["title"].alias("channel_title"),
+        item["snippet"]["publishedAt"].alias("channel_published_at"),
+        item["snippet"]["country"].alias("channel_country"),
+        item["statistics"]["viewCount"].alias("view_count"),
+        item["statistics"]["subscriberCount"].alias("subscriber_count"),
+        item["statistics"]["videoCount"].alias("video_count"),
+        item["contentDetails"]["relatedPlaylists"]["uploads"].alias("uploads_playlist_id")))
 
 
-def parse_body(body: F.Column, schema) -> F.Column:
-    """Parse a response body; malformed text sets the ``_corrupt`` field."""
-    return F.from_json(body, _with_corrupt(schema),
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+def _listing(body: Column) -> Column:
+    """The video ids of a playlist page in order, and whether another page follows."""
+    return F.struct(body["nextPageToken"].isNotNull().alias("more"),
+                    F.transform(body["items"], lambda i: i["contentDetails"]["videoId"]).alias("video_ids"))
 
 
-def parsed_ok(parsed: str) -> F.Column:
-    return F.col(parsed).isNotNull() & F.col(f"{parsed}.{_CORRUPT}").isNull()
+def _videos(body: Column) -> Column:
+    """The videos of a lookup in order."""
+    return F.transform(body["items"], lambda i: F.struct(
+        i["id"].alias("video_id"), i["snippet"]["title"].alias("video_title"),
+        i["snippet"]["publishedAt"].alias("video_published_at"), i["contentDetails"]["duration"].alias("video_duration"),
+        i["contentDetails"]["definition"].alias("video_definition"), i["statistics"]["viewCount"].alias("view_count"),
+        i["statistics"]["likeCount"].alias("like_count"), i["statistics"]["favoriteCount"].alias("favorite_count"),
+        i["statistics"]["commentCount"].alias("comment_count")))
 
 
-OUTCOME_COLUMNS = ["ingested_at", "http_status", "error_message", "body"]
+# What each endpoint's response holds: column, body schema and the fields read from it.
+RESPONSES = {CHANNELS: ("channel", CHANNEL_BODY, _channel), PLAYLISTS: ("listing", PLAYLIST_BODY, _listing),
+             VIDEOS: ("videos", VIDEO_BODY, _videos)}
 
 
-def call_outcomes(envelopes: DataFrame, endpoint: str | None = None,
-                  columns: list[str] = OUTCOME_COLUMNS) -> DataFrame:
-    """The latest envelope of every call key, with its parsed call time.
+def call_outcomes(envelopes: DataFrame, content: Sequence[str] = ("channel", "listing", "videos")) -> DataFrame:
+    """The latest envelope of every call key, with its response already read.
 
-    Grouping by the call key also drops redelivered copies. Equal call
-    times fall back to comparing the kept columns, so the pick is stable.
-    Only ``columns`` travel with the key, so a caller that needs no
-    response text does not read it.
+    ``ok`` tells whether the call succeeded with a body that parses.
+    ``content`` names the response columns to keep; a caller that only
+    counts calls leaves the others out of the shuffle. Grouping by the call
+    key also drops redelivered copies. Equal call times fall back to
+    comparing the kept columns, so the pick is stable.
     """
-    calls = envelopes if endpoint is None else envelopes.where(F.col("endpoint") == endpoint)
-    calls = calls.select(*CALL_KEY, *columns, parse_instant("called_at").alias("__called"))
-    return last_per_key(calls, CALL_KEY, ["__called"])
+    succeeded = F.coalesce(F.col("http_status") == 200, F.lit(False))
+    ok, columns = F.lit(False), []
+    for endpoint, (name, schema, read) in RESPONSES.items():
+        body = F.when(succeeded & (F.col("endpoint") == endpoint), parse_body(F.col("body"), schema))
+        ok = ok | body.isNotNull()
+        if name in content:
+            columns.append(F.when(body.isNotNull(), read(body)).alias(name))
+    calls = envelopes.select(*CALL_KEY, "ingested_at", "http_status", "error_message", ok.alias("ok"),
+                             parse_instant("called_at").alias("called_at"), *columns)
+    return last_per_key(calls, CALL_KEY, ["called_at"])
 
 
 def owner_handles(watchlists: DataFrame) -> DataFrame:
@@ -72,32 +107,15 @@ def owner_handles(watchlists: DataFrame) -> DataFrame:
         .distinct()
 
 
-def channel_lookups(envelopes: DataFrame) -> DataFrame:
-    """Every channel lookup outcome with its parsed body and success flags."""
-    outcomes = call_outcomes(envelopes, CHANNELS)
-    parsed = outcomes.withColumn("__body", parse_body(F.col("body"), CHANNEL_BODY))
-    ok = F.coalesce((F.col("http_status") == 200) & parsed_ok("__body"), F.lit(False))
-    return parsed.withColumn("__ok_call", ok) \
-        .withColumn("__found", F.coalesce(
-            F.col("__ok_call") & (F.size(F.col("__body.items")) > 0), F.lit(False))) \
-        .withColumn("__item", F.try_element_at(F.col("__body.items"), F.lit(1)))
+def channel_lookups(outcomes: DataFrame) -> DataFrame:
+    """Every channel lookup; ``channel`` is null where none was found."""
+    return outcomes.where(F.col("endpoint") == CHANNELS)
 
 
-def bronze_channels(envelopes: DataFrame, watchlists: DataFrame) -> DataFrame:
+def bronze_channels(outcomes: DataFrame, watchlists: DataFrame) -> DataFrame:
     """Successful channel lookups flattened to bronze channel rows."""
-    found = channel_lookups(envelopes).where("__found")
-    it = F.col("__item")
-    rows = found.select(
-        "run_id", "client_name", F.col("resource").alias("channel_handle"),
-        it["id"].alias("channel_id"),
-        it["snippet"]["title"].alias("channel_title"),
-        it["snippet"]["publishedAt"].alias("channel_published_at"),
-        it["snippet"]["country"].alias("channel_country"),
-        it["statistics"]["viewCount"].alias("view_count"),
-        it["statistics"]["subscriberCount"].alias("subscriber_count"),
-        it["statistics"]["videoCount"].alias("video_count"),
-        it["contentDetails"]["relatedPlaylists"]["uploads"].alias("uploads_playlist_id"),
-        "ingested_at", "__called")
+    rows = channel_lookups(outcomes).where(F.col("channel").isNotNull()).select(
+        "run_id", "client_name", F.col("resource").alias("channel_handle"), "channel.*", "ingested_at")
     owners = owner_handles(watchlists)
     flagged = rows.join(owners, (rows["client_name"] == owners["client_name"])
                         & (rows["channel_handle"] == owners["__owner"]), "left") \
@@ -107,32 +125,25 @@ def bronze_channels(envelopes: DataFrame, watchlists: DataFrame) -> DataFrame:
                           "subscriber_count", "video_count", "uploads_playlist_id", "ingested_at")
 
 
-def playlist_pages(envelopes: DataFrame) -> DataFrame:
-    """Playlist page outcomes with parsed bodies and success flags."""
-    outcomes = call_outcomes(envelopes, PLAYLISTS)
-    parsed = outcomes.withColumn("__body", parse_body(F.col("body"), PLAYLIST_BODY))
-    return parsed.withColumn(
-        "__ok", F.coalesce((F.col("http_status") == 200) & parsed_ok("__body"), F.lit(False)))
-
-
-def playlist_video_ids(envelopes: DataFrame) -> DataFrame:
+def playlist_video_ids(outcomes: DataFrame) -> DataFrame:
     """Video ids of each complete playlist listing (at most two pages)."""
-    pages = playlist_pages(envelopes).where(F.col("page") < MAX_PLAYLIST_PAGES)
+    pages = outcomes.where((F.col("endpoint") == PLAYLISTS) & (F.col("page") < MAX_PLAYLIST_PAGES))
     key = ["run_id", "client_name", "resource"]
-    status = pages.groupBy(*key).agg(
-        F.max(F.when(F.col("page") == 0, F.col("__ok"))).alias("__p0_ok"),
-        F.max(F.when(F.col("page") == 0, F.col("__body.nextPageToken").isNotNull()))
-        .alias("__more"),
-        F.max(F.when(F.col("page") == 1, F.col("__ok"))).alias("__p1_ok"))
-    complete = status.where(F.col("__p0_ok") & (~F.col("__more") | F.coalesce("__p1_ok", F.lit(False))))
-    used = pages.join(complete, key, "inner") \
-        .where((F.col("page") == 0) | F.col("__more"))
-    items = used.select(*key, "page", F.posexplode(F.col("__body.items")).alias("__i", "__item"))
-    ids = items.select(*key, F.col("__item.contentDetails.videoId").alias("video_id"),
-                       (F.col("page") * PAGE_SIZE + F.col("__i")).cast("bigint").alias("position")) \
-        .where(F.col("video_id").isNotNull() & (F.col("video_id") != ""))
-    return ids.groupBy("run_id", "client_name", F.col("resource").alias("playlist_id"), "video_id") \
-        .agg(F.min("position").alias("position"))
+    # A playlist has at most two pages here, so they are put side by side.
+    first, second = (F.max(F.when(F.col("page") == page, F.struct("ok", "listing"))).alias(f"__p{page}")
+                     for page in range(MAX_PLAYLIST_PAGES))
+    lists = pages.groupBy(*key).agg(first, second)
+    more = F.col("__p0.listing.more")
+    complete = lists.where(F.col("__p0.ok") & (~more | F.coalesce("__p1.ok", F.lit(False))))
+    none = F.array().cast("array<string>")
+    used = complete.select(*key, F.explode(F.array(
+        F.struct(F.lit(0).alias("page"), F.coalesce("__p0.listing.video_ids", none).alias("ids")),
+        F.struct(F.lit(1).alias("page"), F.when(more, F.coalesce("__p1.listing.video_ids", none)).otherwise(none).alias("ids"))))
+        .alias("__page"))
+    items = used.select(*key, "__page.page", F.posexplode("__page.ids").alias("__i", "video_id"))
+    return items.where(F.col("video_id") != "").groupBy(
+        "run_id", "client_name", F.col("resource").alias("playlist_id"), "video_id").agg(
+        F.min(F.col("page") * PAGE_SIZE + F.col("__i")).cast("bigint").alias("position"))
 
 
 def video_request_batches(playlist_ids: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
@@ -147,98 +158,54 @@ def video_request_batches(playlist_ids: DataFrame, batch_size: int = BATCH_SIZE)
                           F.size("__ids").cast("bigint").alias("id_count"))
 
 
-def video_pages(envelopes: DataFrame) -> DataFrame:
-    """Video lookup outcomes with parsed bodies and success flags."""
-    outcomes = call_outcomes(envelopes, VIDEOS)
-    parsed = outcomes.withColumn("__body", parse_body(F.col("body"), VIDEO_BODY))
-    return parsed.withColumn(
-        "__ok", F.coalesce((F.col("http_status") == 200) & parsed_ok("__body"), F.lit(False)))
-
-
-def bronze_videos(envelopes: DataFrame, channels: DataFrame, playlist_ids: DataFrame) -> DataFrame:
+def bronze_videos(outcomes: DataFrame, channels: DataFrame, playlist_ids: DataFrame) -> DataFrame:
     """Video rows of channels whose playlist listing and every video lookup succeeded."""
-    pages = video_pages(envelopes)
+    pages = outcomes.where(F.col("endpoint") == VIDEOS)
     key = ["run_id", "client_name", "resource"]
-    healthy = pages.groupBy(*key).agg(F.min(F.col("__ok").cast("int")).alias("__all_ok")) \
-        .where(F.col("__all_ok") == 1)
+    healthy = pages.groupBy(*key).agg(F.every("ok").alias("__all_ok")).where("__all_ok")
     items = pages.join(healthy.select(*key), key, "left_semi") \
-        .select(*key, "page", F.posexplode(F.col("__body.items")).alias("__i", "__item"))
-    first = first_per_key(
-        items.select(*key, F.col("__item.id").alias("video_id"), "page", "__i", "__item")
-        .where(F.col("video_id").isNotNull()),
-        [*key, "video_id"], ["page", "__i"])
+        .select(*key, "page", F.posexplode("videos").alias("__i", "__video"))
+    first = first_per_key(items.select(*key, "page", "__i", "__video.*").where(F.col("video_id").isNotNull()),
+                          [*key, "video_id"], ["page", "__i"])
     listed = first.join(
         playlist_ids.select("run_id", "client_name", F.col("playlist_id").alias("__playlist"),
                             "video_id"), ["run_id", "client_name", "video_id"], "inner")
-    chan = channels.select("run_id", "client_name", "channel_handle", "channel_id",
-                           "uploads_playlist_id", "ingested_at")
-    joined = listed.join(chan, (listed["run_id"] == chan["run_id"])
-                         & (listed["client_name"] == chan["client_name"])
-                         & (listed["resource"] == chan["channel_id"])
-                         & (listed["__playlist"] == chan["uploads_playlist_id"]), "inner")
-    it = F.col("__item")
-    return joined.select(
-        chan["run_id"], chan["client_name"], chan["channel_id"], chan["channel_handle"],
-        listed["video_id"],
-        it["snippet"]["title"].alias("video_title"),
-        it["snippet"]["publishedAt"].alias("video_published_at"),
-        it["contentDetails"]["duration"].alias("video_duration"),
-        it["contentDetails"]["definition"].alias("video_definition"),
-        it["statistics"]["viewCount"].alias("view_count"),
-        it["statistics"]["likeCount"].alias("like_count"),
-        it["statistics"]["favoriteCount"].alias("favorite_count"),
-        it["statistics"]["commentCount"].alias("comment_count"),
-        chan["ingested_at"])
-
-
-def _failing_calls(envelopes: DataFrame) -> DataFrame:
-    """Playlist and video outcomes that fail a channel's video collection."""
-    playlists = playlist_pages(envelopes).select("run_id", "client_name", "endpoint", "resource",
-                                                 "page", "__called", "error_message", "__ok")
-    videos = video_pages(envelopes).select("run_id", "client_name", "endpoint", "resource", "page",
-                                           "__called", "error_message", "__ok")
-    return playlists.unionByName(videos).where(~F.col("__ok"))
-
-
-def collection_failures(envelopes: DataFrame) -> DataFrame:
+    owners = channels.select("run_id", "client_name", F.col("channel_id").alias("resource"),
+                             F.col("uploads_playlist_id").alias("__playlist"), "channel_id", "channel_handle", "ingested_at")
+    return listed.join(owners, ["run_id", "client_name", "resource", "__playlist"]).select(
+        "run_id", "client_name", "channel_id", "channel_handle", "video_id", "video_title",
+        "video_published_at", "video_duration", "video_definition", "view_count", "like_count",
+        "favorite_count", "comment_count", "ingested_at")
+
+
+def collection_failures(outcomes: DataFrame) -> DataFrame:
     """Failed channel and video collections per run, with stage and message.
 
     A channel fails when its lookup fails, does not parse or finds nothing;
     a collected channel's videos fail when any of its playlist or video
     calls fails. The run continues without them.
     """
-    lookups = channel_lookups(envelopes)
-    channel_failed = lookups.where(~F.col("__found")).select(
+    lookups = channel_lookups(outcomes)
+    channel_failed = lookups.where(F.col("channel").isNull()).select(
         "run_id", "client_name", F.col("resource").alias("channel_handle"),
         F.lit("channel").alias("stage"),
-        F.when(F.col("__ok_call"), F.lit(NO_CHANNEL))
+        F.when(F.col("ok"), F.lit(NO_CHANNEL))
         .otherwise(F.coalesce(F.col("error_message"), F.lit(UNPARSABLE))).alias("message"),
-        F.col("__called").alias("failed_at"))
-    found = lookups.where("__found").select(
-        "run_id", "client_name", F.col("resource").alias("channel_handle"),
-        F.col("__item.id").alias("__channel_id"),
-        F.col("__item.contentDetails.relatedPlaylists.uploads").alias("__playlist"))
-    failing = _failing_calls(envelopes).select(
-        "run_id", "client_name", "endpoint", "resource", "__called",
-        F.coalesce("error_message", F.lit(UNPARSABLE)).alias("__msg"))
-    # Two equi-joins (playlist calls by playlist id, video calls by channel
-    # id) rather than one join with an OR, which could only hash on
-    # (run, client) and would pair every channel with every failing call.
-    by_playlist = found.join(
-        failing.where(F.col("endpoint") == PLAYLISTS).withColumnRenamed("resource", "__playlist"),
-        ["run_id", "client_name", "__playlist"], "inner") \
-        .withColumn("resource", F.col("__playlist"))
-    by_channel = found.join(
-        failing.where(F.col("endpoint") == VIDEOS).withColumnRenamed("resource", "__channel_id"),
-        ["run_id", "client_name", "__channel_id"], "inner") \
-        .withColumn("resource", F.col("__channel_id"))
-    cols = ["run_id", "client_name", "channel_handle", "__called", "endpoint", "resource", "__msg"]
-    linked = by_playlist.select(*cols).unionByName(by_channel.select(*cols))
-    first = linked.groupBy("run_id", "client_name", "channel_handle").agg(
-        F.min(F.struct("__called", "endpoint", "resource", "__msg")).alias("__f"))
+        F.col("called_at").alias("failed_at"))
+    # A channel is known to the other endpoints by its playlist and by its id.
+    found = lookups.where(F.col("channel").isNotNull()).select(
+        "run_id", "client_name", F.col("resource").alias("channel_handle"), F.inline(F.array(
+            F.struct(F.lit(PLAYLISTS).alias("endpoint"), F.col("channel.uploads_playlist_id").alias("resource")),
+            F.struct(F.lit(VIDEOS).alias("endpoint"), F.col("channel.channel_id").alias("resource")))))
+    failing = outcomes.where(F.col("endpoint").isin(PLAYLISTS, VIDEOS) & ~F.col("ok")).select(
+        "run_id", "client_name", "endpoint", "resource", "called_at",
+        F.coalesce("error_message", F.lit(UNPARSABLE)).alias("message"))
+    first = found.join(failing, ["run_id", "client_name", "endpoint", "resource"]).groupBy(
+        "run_id", "client_name", "channel_handle").agg(
+        F.min(F.struct("called_at", "endpoint", "resource", "message")).alias("__f"))
     video_failed = first.select("run_id", "client_name", "channel_handle",
-                                F.lit("videos").alias("stage"), F.col("__f.__msg").alias("message"),
-                                F.col("__f.__called").alias("failed_at"))
+                                F.lit("videos").alias("stage"), F.col("__f.message").alias("message"),
+                                F.col("__f.called_at").alias("failed_at"))
     return channel_failed.unionByName(video_failed)
 
 

@@ -12,9 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tubelens.functions import global_position, parse_instant, round_ratio_half_even
-from tubelens.operators.collection import (
-    CALL_KEY, call_outcomes, channel_lookups, collection_failures,
-)
+from tubelens.operators.collection import channel_lookups, collection_failures
 from tubelens.operators.serving import RUN_STATUS_LABELS
 
 CALL_LOG_COLUMNS = ["run_id", "client_name", "endpoint", "resource", "page", "called_at",
@@ -73,18 +71,17 @@ def _failed_call() -> F.Column:
     return F.coalesce(F.col("http_status") != 200, F.lit(True))
 
 
-def run_counters(envelopes: DataFrame) -> DataFrame:
+def run_counters(outcomes: DataFrame) -> DataFrame:
     """Per-run counts of requested, collected and failed channels and calls."""
-    outcomes = call_outcomes(envelopes, columns=["http_status"])
     calls = outcomes.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("api_calls"),
         F.count_if(_failed_call()).alias("api_errors"))
-    lookups = channel_lookups(envelopes).select("run_id", "client_name", "resource", "__found") \
-        .groupBy("run_id", "client_name", "resource").agg(F.max("__found").alias("__found"))
+    lookups = channel_lookups(outcomes).groupBy("run_id", "client_name", "resource").agg(
+        F.max(F.col("channel").isNotNull()).alias("__found"))
     channels = lookups.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("requested_channels"),
         F.count_if("__found").alias("successful_channels"))
-    video_failed = collection_failures(envelopes).where(F.col("stage") == "videos") \
+    video_failed = collection_failures(outcomes).where(F.col("stage") == "videos") \
         .groupBy("run_id").agg(F.count(F.lit(1)).alias("failed_video_channels"))
     zero = F.lit(0).cast("bigint")
     joined = calls.join(channels, "run_id", "left").join(video_failed, "run_id", "left")
@@ -115,7 +112,7 @@ def run_status(counters: DataFrame) -> DataFrame:
                            (F.col("successful_channels") == 0).alias("fatal"))
 
 
-def run_error_digest(envelopes: DataFrame, counters: DataFrame) -> DataFrame:
+def run_error_digest(outcomes: DataFrame, counters: DataFrame) -> DataFrame:
     """A run's error messages joined into one bounded text, fatal message last.
 
     Only the messages that can fit in the bounded text are kept per run
@@ -123,13 +120,12 @@ def run_error_digest(envelopes: DataFrame, counters: DataFrame) -> DataFrame:
     with a per-run top-k small enough for Spark to limit before the shuffle; so a run with very many failures never
     gathers all of them in one task.
     """
-    outcomes = call_outcomes(envelopes, columns=["http_status", "error_message"])
     api = outcomes.where(_failed_call()).select(
-        "run_id", F.col("__called").alias("__at"), F.lit("api").alias("__stage"), "resource",
+        "run_id", F.col("called_at").alias("__at"), F.lit("api").alias("__stage"), "resource",
         F.concat(F.col("resource"), F.lit(": "),
                  F.substring(F.coalesce("error_message", F.lit("")), 1, MAX_DIGEST_PART))
         .alias("__text"))
-    pipeline = collection_failures(envelopes).select(
+    pipeline = collection_failures(outcomes).select(
         "run_id", F.col("failed_at").alias("__at"), F.col("stage").alias("__stage"),
         F.col("channel_handle").alias("resource"),
         F.concat(F.col("stage"), F.lit(" "), F.col("channel_handle"), F.lit(": "),

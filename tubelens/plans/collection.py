@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tubelens.operators import collection, telemetry
 from tubelens.plans._query import query
+from tubelens.session import materialize
 from tubelens.sources import watchlists as wl
 from tubelens.sources.tables import read_table
 
@@ -14,6 +15,11 @@ def _envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "call_envelopes")
 
 
+def _outcomes(spark: SparkSession, data_dir: str, content=("channel", "listing", "videos")) -> DataFrame:
+    """Call outcomes, written once for queries that look at them from several sides."""
+    return materialize(collection.call_outcomes(_envelopes(spark, data_dir), content), "outcomes")
+
+
 def _watchlists(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "watchlists")
 
@@ -39,45 +45,38 @@ def watchlist_members(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def bronze_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze channel rows from successful channel lookups."""
-    return collection.bronze_channels(_envelopes(spark, data_dir), _watchlists(spark, data_dir))
+    outcomes = collection.call_outcomes(_envelopes(spark, data_dir), ["channel"])
+    return collection.bronze_channels(outcomes, _watchlists(spark, data_dir))
 
 
 @query
 def playlist_video_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Video ids listed by each complete playlist listing."""
-    return collection.playlist_video_ids(_envelopes(spark, data_dir))
+    return collection.playlist_video_ids(collection.call_outcomes(_envelopes(spark, data_dir), ["listing"]))
 
 
 @query
 def video_request_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Video lookup batches of at most 50 ids, as a fetch manifest."""
     return collection.video_request_batches(
-        collection.playlist_video_ids(_envelopes(spark, data_dir)))
+        collection.playlist_video_ids(collection.call_outcomes(_envelopes(spark, data_dir), ["listing"])))
 
 
 @query
 def bronze_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze video rows of fully collected channels."""
-    env = _envelopes(spark, data_dir)
-    channels = collection.bronze_channels(env, _watchlists(spark, data_dir))
-    return collection.bronze_videos(env, channels, collection.playlist_video_ids(env))
+    outcomes = _outcomes(spark, data_dir)
+    channels = collection.bronze_channels(outcomes, _watchlists(spark, data_dir))
+    return collection.bronze_videos(outcomes, channels, collection.playlist_video_ids(outcomes))
 
 
 @query
 def collection_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed channel and video collections with stage and message."""
-    return collection.collection_failures(_envelopes(spark, data_dir)).select(
+    return collection.collection_failures(_outcomes(spark, data_dir, ["channel"])).select(
         "run_id", "client_name", "channel_handle", "stage", "message")
 
 
-@query
-def bronze_land(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The channel rows each run lands, one per client and handle slug."""
-    env, lists = _envelopes(spark, data_dir), _watchlists(spark, data_dir)
-    landed = collection.bronze_land(collection.bronze_channels(env, lists), lists)
-    return landed.select("run_id", "client_name", "channel_handle", "channel_id", "src")
-
-
 @query
 def api_call_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """One log row per distinct API call."""
@@ -87,20 +86,20 @@ def api_call_log(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def run_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-run channel, collection, call and error counts."""
-    return telemetry.run_counters(_envelopes(spark, data_dir))
+    return telemetry.run_counters(_outcomes(spark, data_dir, ["channel"]))
 
 
 @query
 def run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Success, partial or error for every collected run."""
-    return telemetry.run_status(telemetry.run_counters(_envelopes(spark, data_dir)))
+    return telemetry.run_status(telemetry.run_counters(_outcomes(spark, data_dir, ["channel"])))
 
 
 @query
 def run_error_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's error messages joined into one bounded text."""
-    env = _envelopes(spark, data_dir)
-    return telemetry.run_error_digest(env, telemetry.run_counters(env))
+    outcomes = _outcomes(spark, data_dir, ["channel"])
+    return telemetry.run_error_digest(outcomes, telemetry.run_counters(outcomes))
 
 
 @query
@@ -118,7 +117,7 @@ def call_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def repeat_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collections failing in more than one run."""
-    return telemetry.repeat_failures(collection.collection_failures(_envelopes(spark, data_dir)))
+    return telemetry.repeat_failures(collection.collection_failures(_outcomes(spark, data_dir, ["channel"])))
 
 
 @query

@@ -2,13 +2,16 @@
 
 Each job takes a session and the folder of input tables, writes into a new
 lake under the shared folder (``spark.checkpoint.dir``) and returns a
-summary read back from what it wrote. :func:`collect_run` is the full
-collection run; the other jobs are its steps, usable on their own.
+summary read back from what it wrote. These are the steps of a collection
+run, usable on their own; whole runs are in :mod:`tubelens.plans.runs`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
@@ -17,7 +20,7 @@ from tubelens.operators import collection, silver, telemetry
 from tubelens.plans._query import query
 from tubelens.plans.warehouse import Warehouse
 from tubelens.schemas import CHANNEL_SNAPSHOTS, VIDEO_SNAPSHOTS
-from tubelens.session import job_dir
+from tubelens.session import job_dir, materialize
 from tubelens.sources import watchlists as wl
 from tubelens.sources.lake import GOLD_TABLES, REQUIRED_GOLD, GoldLoadError, Lake, file_count
 from tubelens.sources.tables import (
@@ -27,6 +30,8 @@ from tubelens.sources.tables import (
 # Default capture time of a layer-volume capture.
 DEFAULT_CAPTURE = "2026-03-10T12:00:00-03:00"
 
+ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'"
+
 CALL_LOG_KEY = ["run_id", "client_name", "endpoint", "resource", "page", "called_at"]
 
 VOLUME_SCHEMA = StructType([
@@ -40,36 +45,39 @@ def new_lake(spark: SparkSession, job: str) -> Lake:
 
 # ---------------------------------------------------------------- bronze
 
-def landed_runs(envelopes: DataFrame, watchlists: DataFrame) -> tuple[DataFrame, DataFrame]:
+def landed_runs(outcomes: DataFrame, watchlists: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Channel and video rows each run lands, after the handle-slug rule."""
-    channels = collection.bronze_channels(envelopes, watchlists)
+    channels = collection.bronze_channels(outcomes, watchlists)
     kept = collection.bronze_land(channels, watchlists)
-    videos = collection.bronze_videos(envelopes, channels, collection.playlist_video_ids(envelopes))
+    videos = collection.bronze_videos(outcomes, channels, collection.playlist_video_ids(outcomes))
     kept_videos = videos.join(kept.select("run_id", "client_name", "channel_handle", "src"),
                               ["run_id", "client_name", "channel_handle"], "inner")
     return kept, kept_videos
 
 
+def land_outcomes(lake: Lake, outcomes: DataFrame, watchlists: DataFrame) -> None:
+    """Store what the calls of some runs collected, and every collection that failed."""
+    channels, videos = landed_runs(outcomes, watchlists)
+    runs = [r["run_id"] for r in outcomes.select("run_id").distinct().collect()]  # one row a run
+    lake.land_bronze(channels, videos, runs, collection.collection_failures(outcomes))
+
+
+def read_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of every API call, each response read once."""
+    return materialize(collection.call_outcomes(read_table(spark, data_dir, "call_envelopes")), "outcomes")
+
+
 def land(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
     """Validate the configuration, land every run's bronze rows, summarize per run."""
-    envelopes = read_table(spark, data_dir, "call_envelopes")
     watchlists = read_table(spark, data_dir, "watchlists")
     wl.require_valid(watchlists)
-    channels, videos = landed_runs(envelopes, watchlists)
-    lake.land_bronze(channels, videos, [r["run_id"] for r in envelopes.select("run_id").distinct().collect()])
-    runs = envelopes.groupBy("run_id").agg(F.max("ingested_at").alias("ingested_at"))
-    landed_ch = lake.read("bronze", "channels").groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("channel_rows"))
-    landed_vid = lake.read("bronze", "videos").groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("video_rows"))
-    fails = collection.collection_failures(envelopes).groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("failures"))
-    zero = F.lit(0).cast("bigint")
-    return runs.join(landed_ch, "run_id", "left").join(landed_vid, "run_id", "left") \
-        .join(fails, "run_id", "left").select(
-            "run_id", "ingested_at", F.coalesce("channel_rows", zero).alias("channel_rows"),
-            F.coalesce("video_rows", zero).alias("video_rows"),
-            F.coalesce("failures", zero).alias("failures"))
+    outcomes = read_outcomes(spark, data_dir)
+    land_outcomes(lake, outcomes, watchlists)
+    summary = outcomes.groupBy("run_id").agg(F.max("ingested_at").alias("ingested_at"))
+    for table, column in (("channels", "channel_rows"), ("videos", "video_rows"), ("failures", "failures")):
+        rows = lake.read("bronze", table).groupBy("run_id").agg(F.count(F.lit(1)).alias(column))
+        summary = summary.join(rows, "run_id", "left").withColumn(column, F.coalesce(column, F.lit(0).cast("bigint")))
+    return summary
 
 
 @query
@@ -78,21 +86,32 @@ def land_collected_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return land(spark, data_dir, new_lake(spark, "land"))
 
 
+@query
+def bronze_land(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The channel rows that each run's landing stored, one per client and handle slug."""
+    lake = new_lake(spark, "land")
+    land_outcomes(lake, read_outcomes(spark, data_dir), read_table(spark, data_dir, "watchlists"))
+    return lake.read("bronze", "channels").select("run_id", "client_name", "channel_handle", "channel_id", "src")
+
+
 # ---------------------------------------------------------------- silver
 
-def new_silver_rows(envelopes: DataFrame, watchlists: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The envelopes' landed rows cleaned as silver, one per key.
+def new_silver_rows(channels: DataFrame, videos: DataFrame, outcomes: DataFrame,
+                    by_run: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Landed rows of some runs cleaned as silver, one per key.
 
     Runs apply in the order of their latest call, so for a key present in
-    several runs the row of the run applied last wins.
+    several runs the row of the run applied last wins. ``by_run`` keeps the
+    winner of every run instead, with its ``run_id``.
     """
-    channels, videos = landed_runs(envelopes, watchlists)
-    applied = envelopes.groupBy("run_id").agg(F.max(parse_instant("called_at")).alias("__applied"))
+    # One row a run.
+    applied = F.broadcast(outcomes.groupBy("run_id").agg(F.max("called_at").alias("__applied")))
     order = ["__applied", "src", "channel_handle"]
-    ch = silver.clean_channels(channels.drop("src").join(applied, "run_id"), keep=["__applied"])
-    vid = silver.clean_videos(videos.drop("src").join(applied, "run_id"), keep=["__applied"])
-    return (last_per_key(ch, silver.CHANNEL_KEY, order).drop("__applied"),
-            last_per_key(vid, silver.VIDEO_KEY, order).drop("__applied"))
+    run = ["run_id"] if by_run else []
+    ch = silver.clean_channels(channels.drop("src").join(applied, "run_id"), keep=["__applied", *run])
+    vid = silver.clean_videos(videos.drop("src").join(applied, "run_id"), keep=["__applied", *run])
+    return (last_per_key(ch, [*run, *silver.CHANNEL_KEY], order).drop("__applied"),
+            last_per_key(vid, [*run, *silver.VIDEO_KEY], order).drop("__applied"))
 
 
 def seed_silver(spark: SparkSession, data_dir: str, lake: Lake) -> None:
@@ -102,13 +121,13 @@ def seed_silver(spark: SparkSession, data_dir: str, lake: Lake) -> None:
     lake.upsert_silver("videos", wh.silver_videos, silver.VIDEO_KEY)
 
 
-def fold_envelopes(spark: SparkSession, data_dir: str, lake: Lake) -> None:
-    """Upsert the runs found in the call envelopes into the stored silver history."""
-    envelopes = read_table(spark, data_dir, "call_envelopes")
-    watchlists = read_table(spark, data_dir, "watchlists")
-    ch_new, vid_new = new_silver_rows(envelopes, watchlists)
-    lake.upsert_silver("channels", ch_new, silver.CHANNEL_KEY)
-    lake.upsert_silver("videos", vid_new, silver.VIDEO_KEY)
+def fold_landed(lake: Lake, outcomes: DataFrame) -> None:
+    """Upsert the landed rows of the outcomes' runs into the stored silver history."""
+    runs = [r["run_id"] for r in outcomes.select("run_id").distinct().collect()]  # one row a run
+    landed = [lake.read("bronze", table).where(F.col("run_id").isin(runs)) for table in ("channels", "videos")]
+    channels, videos = new_silver_rows(*landed, outcomes)
+    lake.upsert_silver("channels", channels, silver.CHANNEL_KEY)
+    lake.upsert_silver("videos", videos, silver.VIDEO_KEY)
 
 
 @query
@@ -116,7 +135,9 @@ def snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channel history after folding the envelopes' runs into it by key."""
     lake = new_lake(spark, "upsert")
     seed_silver(spark, data_dir, lake)
-    fold_envelopes(spark, data_dir, lake)
+    outcomes = read_outcomes(spark, data_dir)
+    land_outcomes(lake, outcomes, read_table(spark, data_dir, "watchlists"))
+    fold_landed(lake, outcomes)
     return lake.silver("channels").select(
         "client_name", "channel_id", "ingested_at", "channel_handle", "subscriber_count",
         "view_count", "video_count", "channel_title", "is_owner")
@@ -124,7 +145,15 @@ def snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- gold
 
-def publish_from_silver(lake: Lake) -> str:
+@dataclass
+class PublishedGold:
+    """What a publication holds: rows per table, and the newest snapshot time as text."""
+
+    rows: dict[str, int]
+    latest: str | None
+
+
+def publish_from_silver(lake: Lake) -> PublishedGold:
     """Rebuild gold from the stored silver history and publish it.
 
     A side with no history yet (say, videos before their first batch) is an
@@ -138,7 +167,9 @@ def publish_from_silver(lake: Lake) -> str:
     if videos is None:
         videos = silver.clean_videos(spark.createDataFrame([], VIDEO_SNAPSHOTS))
     wh = Warehouse.from_silver(channels, videos)
-    return lake.publish_gold(wh.gold_tables())
+    rows = lake.publish_gold(wh.gold_tables())
+    latest = wh.newest.select(F.date_format("__t", ISO_FORMAT)).first()[0]
+    return PublishedGold(rows, latest)
 
 
 def gold_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -188,32 +219,30 @@ def gold_load(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- layer volumes
 
 def layer_volumes_of(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
-    """Files and rows of both bronze, both silver and every gold table, in one job."""
-    tables: list[tuple[str, str, DataFrame | None]] = []
+    """Files and rows of both bronze, both silver and every gold table, in one job.
+
+    Bronze is what was landed before, together with what this lake landed.
+    """
+    tables: dict[tuple[str, str], list[DataFrame | None]] = {}
     for name, landed in (("channels", "channel_snapshots"), ("videos", "video_snapshots")):
         path = table_path(data_dir, landed)
-        tables.append(("bronze", name, spark.read.parquet(path) if path_exists(spark, path)
-                       else None))
+        tables["bronze", name] = [spark.read.parquet(path) if path_exists(spark, path) else None,
+                                  lake.read("bronze", name)]
     for name in ("channels", "videos"):
-        tables.append(("silver", name, lake.read("silver", name)))
+        tables["silver", name] = [lake.read("silver", name)]
     try:
         gold = lake.load_gold()
     except GoldLoadError:
         gold = {}
     for name in GOLD_TABLES:
-        tables.append(("gold", name, gold.get(name)))
-    parts = []
-    for layer, name, df in tables:
-        if df is None:
-            parts.append(spark.createDataFrame([(layer, name, 0, 0)], VOLUME_SCHEMA))
-        else:
-            parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(layer).alias("layer"), F.lit(name).alias("table_name"),
-                F.lit(file_count(df)).cast("bigint").alias("file_count"), "row_count"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+        tables["gold", name] = [gold.get(name)]
+    nothing = spark.createDataFrame([(*key, 0, 0) for key in tables], VOLUME_SCHEMA)
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(layer).alias("layer"), F.lit(name).alias("table_name"),
+        F.lit(file_count(df)).cast("bigint").alias("file_count"), "row_count")
+        for (layer, name), frames in tables.items() for df in frames if df is not None]
+    return reduce(DataFrame.unionByName, parts, nothing).groupBy("layer", "table_name").agg(
+        F.sum("file_count").alias("file_count"), F.sum("row_count").alias("row_count"))
 
 
 def build_layers(spark: SparkSession, data_dir: str) -> Lake:
@@ -230,50 +259,58 @@ def layer_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     return layer_volumes_of(spark, data_dir, build_layers(spark, data_dir))
 
 
-def growth_rows(spark: SparkSession, data_dir: str, lake: Lake, captured_at: str) -> DataFrame:
-    captures = read_with_position(spark, data_dir, "layer_captures")
-    volumes = layer_volumes_of(spark, data_dir, lake)
-    return telemetry.layer_growth(captures, volumes, captured_at)
+def stored_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The captures of earlier runs, in the lake's schema."""
+    captures = telemetry.capture_instants(read_with_position(spark, data_dir, "layer_captures"))
+    return captures.select(
+        F.col("__at").alias("captured_at"), "layer", "table_name", "file_count", "row_count",
+        F.lit(None).cast("bigint").alias("row_delta"), F.lit(0).alias("batch"), F.col("__file").alias("file"),
+        F.col("__row").alias("row"))
 
 
-@query
-def layer_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A new capture of layer volumes with each table's row change."""
-    return growth_rows(spark, data_dir, build_layers(spark, data_dir), DEFAULT_CAPTURE)
+CAPTURE_ORDER = ["captured_at", "batch", "file", "row"]
 
 
-def sync_captures(spark: SparkSession, data_dir: str, lake: Lake,
-                  captured_at: str = DEFAULT_CAPTURE) -> DataFrame:
-    """Replace captures at ``captured_at``'s instant, append the new capture, store it."""
-    growth = growth_rows(spark, data_dir, lake, captured_at)
-    captures = telemetry.capture_instants(read_with_position(spark, data_dir, "layer_captures"))
-    at = parse_instant(F.lit(captured_at))
-    kept = captures.where(~F.coalesce(F.col("__at") == at, F.lit(False))).select(
-        F.col("__at").alias("captured_at"), "layer", "table_name", "file_count", "row_count",
-        F.lit(None).cast("bigint").alias("row_delta"), F.lit(0).alias("__batch"), "__file", "__row")
-    added = growth.select("captured_at", "layer", "table_name", "file_count", "row_count",
-                          "row_delta", F.lit(1).alias("__batch"), F.lit("").alias("__file"),
-                          F.lit(0).cast("bigint").alias("__row"))
-    history = kept.unionByName(added)
-    history.write.mode("overwrite").parquet(lake.path("telemetry", "layer_metrics"))
-    return lake.read("telemetry", "layer_metrics")
+def capture_volumes(spark: SparkSession, data_dir: str, lake: Lake, captured_at: str) -> DataFrame:
+    """Add a capture of the layer volumes to the lake's capture history; the rows added.
+
+    A capture that the history has at the same instant is replaced. Each row
+    change is taken against the table's newest other capture.
+    """
+    stored = lake.read("telemetry", "layer_metrics").select(
+        F.date_format("captured_at", ISO_FORMAT).alias("captured_at"), "layer", "table_name", "row_count",
+        F.concat(F.col("batch").cast("string"), F.lit(" "), "file").alias("__file"), F.col("row").alias("__row"))
+    growth = telemetry.layer_growth(stored, layer_volumes_of(spark, data_dir, lake), captured_at)
+    added = materialize(growth.select("*", F.lit(1).alias("batch"), F.lit("").alias("file"),
+                                      F.lit(0).cast("bigint").alias("row")), "capture")
+    lake.add_captures(added)
+    return added
+
+
+def sync_captures(spark: SparkSession, data_dir: str, lake: Lake, captured_at: str = DEFAULT_CAPTURE) -> DataFrame:
+    """Take over the captures of earlier runs and add a new one; the rows added."""
+    lake.add_captures(stored_captures(spark, data_dir))
+    return capture_volumes(spark, data_dir, lake, captured_at)
+
+
+@query
+def layer_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new capture of layer volumes with each table's row change, added to the stored captures."""
+    added = sync_captures(spark, data_dir, build_layers(spark, data_dir))
+    return added.select("captured_at", "layer", "table_name", "file_count", "row_count", "row_delta")
 
 
 @query
 def telemetry_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capture layer volumes into the stored capture history; per-table summary."""
     lake = build_layers(spark, data_dir)
-    stored = sync_captures(spark, data_dir, lake)
-    at = parse_instant(F.lit(DEFAULT_CAPTURE))
-    latest = stored.groupBy("layer", "table_name").agg(
+    sync_captures(spark, data_dir, lake)
+    latest = lake.read("telemetry", "layer_metrics").groupBy("layer", "table_name").agg(
         F.count(F.lit(1)).alias("captures"),
-        F.max(F.struct("captured_at", "__batch", "__file", "__row", "row_count", "row_delta"))
-        .alias("__l"))
-    is_new = F.col("__l.captured_at") == at
-    return latest.select(
-        "layer", "table_name", "captures", F.col("__l.captured_at").alias("latest_captured_at"),
-        F.col("__l.row_count").alias("row_count"),
-        F.when(is_new, F.col("__l.row_delta")).alias("row_delta"))
+        F.max(F.struct(*CAPTURE_ORDER, "row_count", "row_delta")).alias("__l"))
+    # Only rows of a new capture have a row change.
+    return latest.select("layer", "table_name", "captures", F.col("__l.captured_at").alias("latest_captured_at"),
+                         F.col("__l.row_count").alias("row_count"), F.col("__l.row_delta").alias("row_delta"))
 
 
 # ---------------------------------------------------------------- run records
@@ -284,25 +321,21 @@ def _seconds(start: F.Column, end: F.Column) -> F.Column:
     return F.when(micros < 0, -magnitude).otherwise(magnitude)
 
 
-def run_records(envelopes: DataFrame, watchlists: DataFrame,
+def run_records(envelopes: DataFrame, outcomes: DataFrame, gold: PublishedGold | None = None,
                 fatal_message: str | None = None) -> DataFrame:
     """The twenty-column record of every run in the envelopes.
 
     Start and snapshot time are the run's ``ingested_at``; it finishes with
-    its last call. Fact row counts are the rows the run lands. With a
-    ``fatal_message`` (the run stopped before collecting) every run is an
-    error run carrying that message.
+    its last call. Fact and gold rows are those of the gold tables published
+    with these runs; a run without gold has none. With a ``fatal_message``
+    (the run stopped) every run is an error run carrying that message.
     """
-    counters = telemetry.run_counters(envelopes)
-    digest = telemetry.run_error_digest(envelopes, counters).select("run_id", "error_message")
+    counters = materialize(telemetry.run_counters(outcomes), "counters")
+    digest = telemetry.run_error_digest(outcomes, counters).select("run_id", "error_message")
     times = envelopes.groupBy("run_id").agg(
         F.max("ingested_at").alias("__ingested_text"),
         F.max(parse_instant("finished_at")).alias("finished_at"))
-    channels, videos = landed_runs(envelopes, watchlists)
-    facts_ch = channels.groupBy("run_id").agg(F.count(F.lit(1)).alias("__ch"))
-    facts_vid = videos.groupBy("run_id").agg(F.count(F.lit(1)).alias("__vid"))
-    rec = counters.join(times, "run_id").join(digest, "run_id", "left") \
-        .join(facts_ch, "run_id", "left").join(facts_vid, "run_id", "left")
+    rec = counters.join(times, "run_id").join(digest, "run_id", "left")
     status = telemetry.status_of()
     message = F.col("error_message")
     total = F.col("total_errors")
@@ -312,10 +345,12 @@ def run_records(envelopes: DataFrame, watchlists: DataFrame,
                               1, telemetry.MAX_DIGEST)
         total = total + F.when(F.col("successful_channels") > 0, 1).otherwise(0)
     started = parse_instant("__ingested_text")
-    is_error = status == "error"
-    zero = F.lit(0).cast("bigint")
-    fact_ch = F.when(~is_error, F.coalesce("__ch", zero))
-    fact_vid = F.when(~is_error, F.coalesce("__vid", zero))
+    has_gold = (status != "error") & F.lit(gold is not None)
+    rows = gold.rows if gold else {}
+
+    def published(count: int | None) -> Column:
+        return F.when(has_gold, F.lit(count).cast("bigint"))
+
     return rec.select(
         "run_id", started.alias("started_at"), "finished_at", started.alias("ingested_at"),
         status.alias("status"), _seconds(started, F.col("finished_at")).alias("duration_seconds"),
@@ -323,16 +358,10 @@ def run_records(envelopes: DataFrame, watchlists: DataFrame,
         "successful_video_channels", "failed_video_channels", "api_calls", "api_errors",
         "pipeline_errors", total.cast("bigint").alias("total_errors"),
         message.alias("error_message"),
-        F.when(~is_error, F.col("__ingested_text")).alias("data_latest_at"),
-        fact_ch.alias("fact_channel_rows"), fact_vid.alias("fact_video_rows"),
-        F.coalesce(fact_ch + fact_vid, zero).alias("gold_rows"))
-
-
-@query
-def run_record(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty-column summary record of each collected run."""
-    return run_records(read_table(spark, data_dir, "call_envelopes"),
-                       read_table(spark, data_dir, "watchlists"))
+        F.when(has_gold, F.lit(gold.latest if gold else None).cast("string")).alias("data_latest_at"),
+        published(rows.get("fact_channel_stats")).alias("fact_channel_rows"),
+        published(rows.get("fact_video_stats")).alias("fact_video_rows"),
+        F.coalesce(published(sum(rows.values())), F.lit(0).cast("bigint")).alias("gold_rows"))
 
 
 def stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,13 +374,10 @@ def stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
         *[c for c in telemetry.PIPELINE_RUN_COLUMNS[4:]])
 
 
-def append_telemetry(spark: SparkSession, data_dir: str, lake: Lake,
-                     records: DataFrame) -> DataFrame:
-    """Store the history and the new run records (last wins) and the call log once."""
-    lake.upsert_runs(stored_history(spark, data_dir))
+def append_telemetry(lake: Lake, records: DataFrame, envelopes: DataFrame) -> DataFrame:
+    """Store run records (last wins) and the call log once; all stored records."""
     stored = lake.upsert_runs(records)
-    calls = telemetry.api_call_log(read_table(spark, data_dir, "call_envelopes"))
-    lake.append_calls(calls, CALL_LOG_KEY)
+    lake.append_calls(telemetry.api_call_log(envelopes), CALL_LOG_KEY)
     return stored
 
 
@@ -360,44 +386,9 @@ def telemetry_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the collected runs to the stored run history and their calls to the log."""
     lake = new_lake(spark, "telemetry")
     envelopes = read_table(spark, data_dir, "call_envelopes")
-    records = run_records(envelopes, read_table(spark, data_dir, "watchlists"))
-    stored = append_telemetry(spark, data_dir, lake, records)
+    lake.upsert_runs(stored_history(spark, data_dir))
+    stored = append_telemetry(lake, run_records(envelopes, read_outcomes(spark, data_dir)), envelopes)
     new_ids = envelopes.select("run_id").distinct().withColumn("__new", F.lit(True))
     return stored.join(new_ids, "run_id", "left").select(
         "run_id", "status",
         F.when(F.col("__new"), F.lit("new")).otherwise(F.lit("history")).alias("source"))
-
-
-# ---------------------------------------------------------------- the whole run
-
-@query
-def collect_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One whole collection run; telemetry is written even when it fails.
-
-    Validate the configuration, land bronze from the API responses, upsert
-    silver, rebuild and publish gold, then store the run records, the call
-    log and a capture of the layer volumes. A configuration that breaks the
-    list-size rule stops the run before anything lands; its records then
-    carry status 'error' and the reason.
-    """
-    lake = new_lake(spark, "collect")
-    envelopes = read_table(spark, data_dir, "call_envelopes")
-    watchlists = read_table(spark, data_dir, "watchlists")
-    fatal = None
-    try:
-        land(spark, data_dir, lake)
-        seed_silver(spark, data_dir, lake)
-        fold_envelopes(spark, data_dir, lake)
-        publish_from_silver(lake)
-    except wl.WatchlistError as error:
-        fatal = str(error)
-    except Exception as error:
-        append_telemetry(spark, data_dir, lake, run_records(envelopes, watchlists, str(error)))
-        raise
-    records = run_records(envelopes, watchlists, fatal)
-    append_telemetry(spark, data_dir, lake, records)
-    if fatal is None:
-        sync_captures(spark, data_dir, lake)
-    ids = envelopes.select("run_id").distinct()
-    return lake.read("telemetry", "pipeline_runs").join(ids, "run_id", "left_semi") \
-        .select(*telemetry.PIPELINE_RUN_COLUMNS)

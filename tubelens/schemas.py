@@ -18,6 +18,11 @@ WATCHLISTS = StructType([
     StructField("canais", ArrayType(StringType(), True), True),
 ])
 
+SAVED_VIEWS = StructType([
+    *_strings("view_id", "client_name", "focus_channel_id"),
+    StructField("channel_ids", ArrayType(StringType(), True), True),
+])
+
 CHANNEL_SNAPSHOTS = StructType([
     StructField("client_name", StringType(), True),
     StructField("is_owner", BooleanType(), True),
@@ -58,6 +63,8 @@ LAYER_CAPTURES = StructType([
 
 INPUT_TABLES = {
     "watchlists": WATCHLISTS,
+    "active_watchlists": WATCHLISTS,
+    "saved_views": SAVED_VIEWS,
     "channel_snapshots": CHANNEL_SNAPSHOTS,
     "video_snapshots": VIDEO_SNAPSHOTS,
     "call_envelopes": CALL_ENVELOPES,

@@ -3,14 +3,16 @@
 Layout under a root folder::
 
     bronze/channels, bronze/videos       landed rows, partitioned by run_id
+    bronze/failures                      failed collections, partitioned by run_id
     silver/channels, silver/videos       history, partitioned by snapshot_date
     gold/<version>/<table>, gold/CURRENT  published star schema and marts
-    telemetry/pipeline_runs              one record per run
+    telemetry/pipeline_runs              one record per run, partitioned by run_id
     telemetry/api_calls                  call log, partitioned by run_id
-    telemetry/layer_metrics              capture history of layer volumes
+    telemetry/layer_metrics              capture history of layer volumes, partitioned by instant
 
-Writes replace whole partitions only after the merged rows are staged, so
-a failed write never leaves a partition half replaced; gold is published
+Writes replace single partitions, never a whole table, and merged rows are
+staged before they replace what they were made from. So a write that fails
+and is repeated finds all other rows as they were. Gold is published
 to a new version folder and switched by rewriting a one-line pointer last,
 so readers never see a mix of old and new tables.
 """
@@ -23,7 +25,7 @@ from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -105,7 +107,7 @@ class Lake:
         reader = self.spark.read.schema(StructType.fromJson(json.loads(schema))) if schema else self.spark.read
         return reader.parquet(self.path(*parts))
 
-    def _write_partitions(self, df: DataFrame, by: str, *parts: str, mode: str = "overwrite") -> None:
+    def write_partitions(self, df: DataFrame, by: str, *parts: str, mode: str = "overwrite") -> None:
         """Write the partitions that ``df`` has rows for; the others stay.
 
         The schema is stored beside them, because a table without rows has
@@ -121,24 +123,42 @@ class Lake:
         return self.spark.read.parquet(staged)
 
     # bronze
-    def land_bronze(self, channels: DataFrame, videos: DataFrame, runs: list[str]) -> None:
-        """Write the landed rows of ``runs``; landing a run again replaces its folder.
+    def land_bronze(self, channels: DataFrame, videos: DataFrame, runs: list[str],
+                    failures: DataFrame | None = None) -> None:
+        """Write the landed rows of ``runs``, and the collections that failed; landing a run again replaces both.
 
         A run that has no rows this time gets an empty folder in place of
         its earlier one.
         """
         # Spread by (run, client): a run holds every client's rows, so one task
         # per run would not scale, while one client's rows of a run are bounded.
-        for name, rows in (("channels", channels), ("videos", videos)):
-            ordered = rows.repartition("run_id", "client_name").sortWithinPartitions("run_id", "src")
-            self._write_partitions(ordered, "run_id", "bronze", name)
-            landed = {r["run_id"] for r in rows.select("run_id").distinct().collect()}  # one row a run
-            nothing = self.spark.createDataFrame([], rows.drop("run_id").schema)
-            for run in runs:
-                if run not in landed and self.exists("bronze", name, f"run_id={run}"):
+        tables = {"channels": (channels, "src"), "videos": (videos, "src")}
+        if failures is not None:
+            tables["failures"] = (failures, "channel_handle")
+        for name, (rows, order) in tables.items():
+            ordered = rows.repartition("run_id", "client_name").sortWithinPartitions("run_id", "client_name", order)
+            earlier = [run for run in runs if self.exists("bronze", name, f"run_id={run}")]
+            self.write_partitions(ordered, "run_id", "bronze", name)
+            if earlier:
+                landed = {r["run_id"] for r in rows.select("run_id").distinct().collect()}  # one row a run
+                nothing = self.spark.createDataFrame([], rows.drop("run_id").schema)
+                for run in set(earlier) - landed:
                     nothing.write.mode("overwrite").parquet(self.path("bronze", name, f"run_id={run}"))
 
     # silver
+    def same_dates(self, table: str, new: DataFrame) -> DataFrame | None:
+        """Stored rows of the snapshot dates that ``new`` has, or None without a table.
+
+        The dates, one value a day, become a filter on the partitions, so
+        nothing else of the history is read.
+        """
+        current = self.read("silver", table)
+        if current is None:
+            return None
+        days = [r[0] for r in new.select(SNAPSHOT_DATE).distinct().collect()]
+        wanted = F.col(SNAPSHOT_DATE).isin([day for day in days if day is not None])
+        return current.where(wanted | F.col(SNAPSHOT_DATE).isNull() if None in days else wanted)
+
     def upsert_silver(self, table: str, new_rows: DataFrame, key: list[str]) -> None:
         """Merge rows into a silver table: per key the new row wins, nothing else changes.
 
@@ -148,12 +168,10 @@ class Lake:
         history are never dropped, even inside a touched date.
         """
         new = new_rows.withColumn(SNAPSHOT_DATE, F.to_date("ingested_at"))
-        current = self.read("silver", table)
-        if current is None:
+        touched = self.same_dates(table, new)
+        if touched is None:
             merged = new
         else:
-            dates = new.select(SNAPSHOT_DATE).distinct()
-            touched = current.join(dates, same_key(current, dates, [SNAPSHOT_DATE]), "left_semi")
             keys = new.select(*key)
             kept = touched.join(keys, same_key(touched, keys, key), "left_anti")
             merged = kept.unionByName(new.select(*kept.columns))
@@ -165,7 +183,7 @@ class Lake:
         Rows are spread by (date, client) so that no task holds a whole day.
         """
         staged = self._stage(merged.repartition(SNAPSHOT_DATE, "client_name"), f"silver-{table}")
-        self._write_partitions(staged, SNAPSHOT_DATE, "silver", table)
+        self.write_partitions(staged, SNAPSHOT_DATE, "silver", table)
 
     def merge_silver(self, table: str, rows: DataFrame, key: list[str],
                      pick: Callable[[DataFrame], DataFrame]) -> None:
@@ -177,13 +195,9 @@ class Lake:
         in the same table.
         """
         new = rows.withColumn(SNAPSHOT_DATE, F.to_date("ingested_at"))
-        current = self.read("silver", table)
-        if current is None:
-            merged = pick(new.drop(SNAPSHOT_DATE))
-        else:
-            dates = new.select(SNAPSHOT_DATE).distinct()
-            touched = current.join(dates, same_key(current, dates, [SNAPSHOT_DATE]), "left_semi").drop(SNAPSHOT_DATE)
-            merged = pick(touched.unionByName(new.drop(SNAPSHOT_DATE).select(*touched.columns)))
+        touched = self.same_dates(table, new)
+        merged = new if touched is None else touched.unionByName(new.select(*touched.columns))
+        merged = pick(merged.drop(SNAPSHOT_DATE))
         self._replace_dates(merged.withColumn(SNAPSHOT_DATE, F.to_date("ingested_at")), table)
 
     def silver(self, table: str) -> DataFrame | None:
@@ -191,13 +205,16 @@ class Lake:
         return None if df is None else df.drop(SNAPSHOT_DATE)
 
     # gold
-    def publish_gold(self, tables: dict[str, DataFrame]) -> str:
-        """Write all gold tables to a new version folder, then switch the pointer."""
+    def publish_gold(self, tables: dict[str, DataFrame]) -> dict[str, int]:
+        """Write all gold tables to a new version folder, then switch the pointer; rows written per table."""
         version = uuid.uuid4().hex[:16]
+        written = {}
         for name, df in tables.items():
-            df.write.parquet(self.path("gold", version, name))
+            rows = Observation(name)
+            df.observe(rows, F.count(F.lit(1)).alias("rows")).write.parquet(self.path("gold", version, name))
+            written[name] = rows.get["rows"]
         write_text(self.spark, self.path("gold", "CURRENT"), version)
-        return version
+        return written
 
     def load_gold(self) -> dict[str, DataFrame]:
         """The current gold tables; raises :class:`GoldLoadError` when unusable."""
@@ -217,14 +234,15 @@ class Lake:
     # telemetry
     def upsert_runs(self, records: DataFrame) -> DataFrame:
         """Store run records; a run id seen again replaces its earlier record."""
-        current = self.read("telemetry", "pipeline_runs")
-        merged = records if current is None else \
-            current.join(records.select("run_id"), "run_id", "left_anti") \
-            .unionByName(records.select(*current.columns))
-        staged = self._stage(merged, "pipeline_runs")
-        staged.write.mode("overwrite").parquet(self.path("telemetry", "pipeline_runs"))
+        self.write_partitions(records.coalesce(1), "run_id", "telemetry", "pipeline_runs")  # one row a run
         return self.read("telemetry", "pipeline_runs")
 
+    def add_captures(self, captures: DataFrame) -> DataFrame:
+        """Store captures of layer volumes; one at an instant seen again replaces the earlier one."""
+        instant = F.coalesce(F.unix_micros("captured_at").cast("string"), F.lit("unknown"))
+        self.write_partitions(captures.coalesce(1).withColumn("instant", instant), "instant", "telemetry", "layer_metrics")
+        return self.read("telemetry", "layer_metrics")
+
     def append_calls(self, calls: DataFrame, key: list[str]) -> None:
         """Append call log rows not stored yet; replays add nothing."""
         current = self.read("telemetry", "api_calls")
@@ -235,4 +253,4 @@ class Lake:
             runs = calls.select("run_id").distinct()
             stored = current.join(runs, "run_id", "left_semi").select(*key)
             fresh = calls.join(stored, key, "left_anti")
-        self._write_partitions(fresh, "run_id", "telemetry", "api_calls", mode="append")
+        self.write_partitions(fresh, "run_id", "telemetry", "api_calls", mode="append")

@@ -1,17 +1,20 @@
 """Streaming fold of landed snapshots into the silver history, refreshing gold.
 
-Landed channel and video files are read as file streams. Each micro-batch
-is cleaned and merged into silver with the same per-key pick as the batch
-history (greatest source name, then handle, then the whole row), which is
-order-independent: batches of any size, in any order, replays included,
-end in exactly the batch result. Gold is rebuilt from silver and published
-after every batch. Progress is checkpointed, so a restarted stream neither
-skips nor repeats files.
+Landed channel and video files are read by one stream, whose rows say which
+table they belong to. So both histories have a single writer, and gold is
+never built while another stream replaces the files it reads. Each
+micro-batch is cleaned and merged into silver with the same per-key pick as
+the batch history (greatest source name, then handle, then the whole row),
+which is order-independent: batches of any size, in any order, replays
+included, end in exactly the batch result. Gold is rebuilt from silver and
+published after every batch. Progress is checkpointed, so a restarted stream
+neither skips nor repeats files.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tubelens.functions import last_per_key
 from tubelens.operators import silver
@@ -27,51 +30,46 @@ def _pick(key: list[str]):
     return lambda df: last_per_key(df, key, PICK_ORDER)
 
 
-def fold_channels(lake: Lake):
-    def run(batch: DataFrame, batch_id: int) -> None:
-        cleaned = silver.clean_channels(batch)
-        lake.merge_silver("channels", cleaned, silver.CHANNEL_KEY, _pick(silver.CHANNEL_KEY))
-        publish_from_silver(lake)
-    return run
+def fold_snapshots(lake: Lake):
+    """The function that folds a batch of both tables into silver and publishes gold once."""
 
-
-def fold_videos(lake: Lake):
     def run(batch: DataFrame, batch_id: int) -> None:
-        cleaned = silver.clean_videos(batch)
-        lake.merge_silver("videos", cleaned, silver.VIDEO_KEY, _pick(silver.VIDEO_KEY))
+        for table, clean, key in (("channels", silver.clean_channels, silver.CHANNEL_KEY),
+                                  ("videos", silver.clean_videos, silver.VIDEO_KEY)):
+            rows = batch.where(F.col("table") == table).select(f"{table}.*")
+            if not rows.isEmpty():
+                lake.merge_silver(table, clean(rows), key, _pick(key))
         publish_from_silver(lake)
+
     return run
 
 
-def run_snapshot_streams(spark: SparkSession, channel_source: str, video_source: str,
-                         lake: Lake, files_per_batch: int = 1,
-                         available_now: bool = True, interval: str = "4 hours"):
-    """Start (and, with ``available_now``, finish) the two folding streams.
+def run_snapshot_stream(spark: SparkSession, channel_source: str, video_source: str,
+                        lake: Lake, files_per_batch: int = 1,
+                        available_now: bool = True, interval: str = "4 hours"):
+    """Start (and, with ``available_now``, finish) the folding stream.
 
-    Sources are folders or globs of landed Parquet files. Checkpoints live
-    in the lake, so calling this again resumes where the last call stopped.
+    Sources are folders or globs of landed Parquet files; a batch takes up
+    to ``files_per_batch`` files of each. The checkpoint lives in the lake,
+    so calling this again resumes where the last call stopped.
     """
-    started = []
-    for name, source, schema, fold in (
-            ("channels", channel_source, CHANNEL_SNAPSHOTS, fold_channels(lake)),
-            ("videos", video_source, VIDEO_SNAPSHOTS, fold_videos(lake))):
-        stream = spark.readStream.schema(schema) \
-            .option("maxFilesPerTrigger", files_per_batch).parquet(source)
-        writer = stream.writeStream.foreachBatch(fold) \
-            .option("checkpointLocation", lake.path("_checkpoints", f"silver-{name}"))
-        writer = writer.trigger(availableNow=True) if available_now \
-            else writer.trigger(processingTime=interval)
-        q = writer.start()
-        if available_now:
-            q.awaitTermination()
-        started.append(q)
-    return started
+    sides = [spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+             .select(F.lit(table).alias("table"), F.struct("*").alias(table))
+             for table, source, schema in (("channels", channel_source, CHANNEL_SNAPSHOTS),
+                                           ("videos", video_source, VIDEO_SNAPSHOTS))]
+    writer = sides[0].unionByName(sides[1], allowMissingColumns=True).writeStream \
+        .foreachBatch(fold_snapshots(lake)).option("checkpointLocation", lake.path("_checkpoints", "snapshots"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    stream = writer.start()
+    if available_now:
+        stream.awaitTermination()
+    return stream
 
 
 @query
 def stream_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver channel history after streaming every landed snapshot file."""
     lake = new_lake(spark, "stream")
-    run_snapshot_streams(spark, f"{data_dir.rstrip('/')}/channel_snapshots*.parquet",
-                         f"{data_dir.rstrip('/')}/video_snapshots*.parquet", lake)
+    run_snapshot_stream(spark, f"{data_dir.rstrip('/')}/channel_snapshots*.parquet",
+                        f"{data_dir.rstrip('/')}/video_snapshots*.parquet", lake)
     return lake.silver("channels").select(*silver.SILVER_CHANNEL_COLUMNS)
