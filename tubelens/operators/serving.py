@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tubelens.operators.gold import dim_video
+from tubelens.operators.gold import FACT_VIDEO_COLUMNS, dim_video
 
 CHANNEL_SNAPSHOT_COLUMNS = [
     "client_id", "channel_id", "channel_title", "channel_handle", "channel_country",
@@ -109,6 +109,24 @@ def channel_history(fact_channel: DataFrame, dims_channel: DataFrame,
                 "view_count", "rank", "points")
 
 
+def newest_compared(video_fact: DataFrame, compare: DataFrame) -> DataFrame:
+    """Video facts of each client's compared channels at the newest time that any of them has."""
+    chosen = _compared(video_fact, compare)
+    newest = chosen.groupBy("client_id").agg(F.max("ingested_at").alias("__s"))
+    return chosen.join(newest, (chosen["client_id"] == newest["client_id"])
+                       & (chosen["ingested_at"] == newest["__s"]), "left_semi")
+
+
+def describe_videos(videos: DataFrame, dims_video: DataFrame, dims_channel: DataFrame) -> DataFrame:
+    """Video facts with the attributes of their video and the title of their channel."""
+    attrs = dims_video.select("video_id", "video_title", "video_published_at",
+                              "video_duration_seconds", "video_definition")
+    facts = videos.select(*[c for c in LATEST_VIDEO_COLUMNS if c in FACT_VIDEO_COLUMNS])
+    return facts.join(attrs, "video_id", "left") \
+        .join(dims_channel.select("channel_id", "channel_title"), "channel_id", "left") \
+        .select(*LATEST_VIDEO_COLUMNS)
+
+
 def latest_videos(video_fact: DataFrame, dims_video: DataFrame, dims_channel: DataFrame,
                   compare: DataFrame, video_history: DataFrame | None = None) -> DataFrame:
     """Compared channels' videos at the newest snapshot within each client's selection.
@@ -118,18 +136,11 @@ def latest_videos(video_fact: DataFrame, dims_video: DataFrame, dims_channel: Da
     on its own history alone, so the whole video dimension is not built to
     describe a few hundred videos per client.
     """
-    chosen = _compared(video_fact, compare)
-    newest = chosen.groupBy("client_id").agg(F.max("ingested_at").alias("__s"))
-    at_s = chosen.join(newest, (chosen["client_id"] == newest["client_id"])
-                       & (chosen["ingested_at"] == newest["__s"]), "left_semi")
+    at_s = newest_compared(video_fact, compare)
     if video_history is not None:
         wanted = at_s.select("video_id").distinct()
         dims_video = dim_video(video_history.join(wanted, "video_id", "left_semi"))
-    attrs = dims_video.select("video_id", "video_title", "video_published_at",
-                              "video_duration_seconds", "video_definition")
-    return at_s.join(attrs, "video_id", "left") \
-        .join(dims_channel.select("channel_id", "channel_title"), "channel_id", "left") \
-        .select(*LATEST_VIDEO_COLUMNS)
+    return describe_videos(at_s, dims_video, dims_channel)
 
 
 def video_engagement_rate() -> F.Column:

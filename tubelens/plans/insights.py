@@ -48,7 +48,7 @@ def serve_views(dashboard: Dashboard, saved: DataFrame) -> dict[str, DataFrame]:
     by_view = compared.select(F.col("view_id").alias("client_id"), "channel_id")
     latest = materialize(serving.latest_videos(
         views.facts_by_view(t["fact_video_stats"], compared), t["dim_video"], t["dim_channel"], by_view,
-        dashboard.video_history() if dashboard.video_history else None), "view-videos")
+        dashboard.warehouse.canonical_videos if dashboard.warehouse else None), "view-videos")
     history = serving.channel_history(views.facts_by_view(t["fact_channel_stats"], compared), t["dim_channel"], by_view)
     served = {"channel_history": history, "latest_videos": latest, "top_videos": serving.top_videos(latest)}
     return {"comparison": views.view_comparison(compared, snapshot)} | {

@@ -8,7 +8,6 @@ ranking) are written once as staged tables; the rest stay lazy plans.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -126,22 +125,52 @@ class Warehouse:
     def newest(self) -> DataFrame:
         return gold.newest_time(self.fact_channel_stats)
 
-    @cached_property
-    def newest_video_facts(self) -> DataFrame:
-        """Video facts of the newest snapshot alone.
+    def videos_of(self, wanted: DataFrame, on: str) -> DataFrame:
+        """Canonical video rows of the wanted times (``on='ingested_at'``) or videos (``'video_id'``) alone.
 
-        Cleaning and the move to one client both pick rows within one time,
-        so landed rows of other times are dropped before either of them.
+        Cleaning and the move to one client both pick rows within one time
+        and video, so all other landed rows are dropped before either of them.
         """
         if self.video_snapshots is None:
-            videos = gold.at_newest(self.silver_videos, self.newest)
+            videos = self.silver_videos.join(wanted, on, "left_semi")
         else:
-            # One row holds the newest time, so broadcasting it is safe.
-            videos = silver.silver_videos_with_src(self.video_snapshots.join(
-                F.broadcast(self.newest), parse_instant("ingested_at") == F.col("__t"), "left_semi"))
+            value = parse_instant(on) if on == "ingested_at" else F.col(on)
+            keys = wanted.select(F.col(on).alias("__wanted"))
+            videos = silver.silver_videos_with_src(
+                self.video_snapshots.join(keys, value == F.col("__wanted"), "left_semi"))
+        return canonical.canonical_videos(videos, self.channel_owners) if self.rewrite_clients else videos
+
+    @cached_property
+    def newest_video_facts(self) -> DataFrame:
+        """Video facts of the newest snapshot alone."""
+        # One row holds the newest time, so broadcasting it is safe.
+        newest = F.broadcast(self.newest.select(F.col("__t").alias("ingested_at")))
+        return gold.video_facts(self.videos_of(newest, "ingested_at"), self.dim_client)
+
+    def compared_video_facts(self, compare: DataFrame) -> DataFrame:
+        """Video facts of each client's compared channels at the newest time that any of them has.
+
+        The times come from three columns of the history; only rows of
+        these times are cleaned. A landed row can lose against another one of the
+        same video and time, so a client may be left without rows at its time. Such
+        clients, if there are any, are looked up in the whole history.
+        """
+        landed = self.silver_videos if self.video_snapshots is None else \
+            self.video_snapshots.withColumn("ingested_at", parse_instant("ingested_at"))
+        names = compare.join(self.dim_client.select("client_id", "client_name"), "client_id")
+        observed = landed.select("client_name", "channel_id", "ingested_at").where(F.col("ingested_at").isNotNull())
         if self.rewrite_clients:
-            videos = canonical.canonical_videos(videos, self.channel_owners)
-        return gold.video_facts(videos, self.dim_client)
+            observed = observed.drop("client_name").join(names, "channel_id")
+        else:
+            observed = observed.join(names, ["client_name", "channel_id"])
+        newest = materialize(observed.groupBy("client_id").agg(F.max("ingested_at").alias("ingested_at")), "newest-videos")
+        at_times = gold.video_facts(self.videos_of(newest.select("ingested_at").distinct(), "ingested_at"), self.dim_client)
+        found = materialize(at_times.join(newest, ["client_id", "ingested_at"], "left_semi").join(
+            compare, ["client_id", "channel_id"], "left_semi").select(*gold.FACT_VIDEO_COLUMNS), "compared-videos")
+        lost = newest.join(found, "client_id", "left_anti").select("client_id")
+        if lost.isEmpty():
+            return found
+        return found.unionByName(serving.newest_compared(self.fact_video_stats, compare.join(lost, "client_id", "left_semi")))
 
     @cached_property
     def mart_channel_snapshot(self) -> DataFrame:
@@ -184,15 +213,15 @@ class WarehouseTables(dict):
 class Dashboard:
     """Serving views over a set of gold tables, for every client at once."""
 
-    def __init__(self, tables: dict[str, DataFrame],
-                 video_history: Callable[[], DataFrame] | None = None):
+    def __init__(self, tables: dict[str, DataFrame], warehouse: Warehouse | None = None):
+        """With a ``warehouse``, only the videos that a view shows are cleaned and described."""
         self.tables = tables
-        self.video_history = video_history
+        self.warehouse = warehouse
 
     @classmethod
     def from_warehouse(cls, warehouse: Warehouse) -> Dashboard:
         """Serving views straight from a warehouse's plans."""
-        return cls(WarehouseTables(warehouse), video_history=lambda: warehouse.canonical_videos)
+        return cls(WarehouseTables(warehouse), warehouse)
 
     @cached_property
     def channel_snapshot(self) -> DataFrame:
@@ -218,9 +247,11 @@ class Dashboard:
     @cached_property
     def latest_videos(self) -> DataFrame:
         t = self.tables
-        return serving.latest_videos(t["fact_video_stats"], t["dim_video"], t["dim_channel"],
-                                     self.comparison_set,
-                                     self.video_history() if self.video_history else None)
+        if self.warehouse is None:
+            return serving.latest_videos(t["fact_video_stats"], t["dim_video"], t["dim_channel"], self.comparison_set)
+        videos = self.warehouse.compared_video_facts(materialize(self.comparison_set, "comparison"))
+        wanted = self.warehouse.videos_of(videos.select("video_id").distinct(), "video_id")
+        return serving.describe_videos(videos, gold.dim_video(wanted), t["dim_channel"])
 
     @cached_property
     def gap_to_leader(self) -> DataFrame:
