@@ -30,7 +30,8 @@ def first_day_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_word_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title words that go with more views than a channel's videos usually get."""
     wh = Warehouse.from_dir(spark, data_dir)
-    return insights.title_word_lift(wh.newest_video_facts, wh.dim_video)
+    latest = materialize(wh.newest_video_facts.select("client_id", "channel_id", "video_id", "view_count"), "newest-videos")
+    return insights.title_word_lift(latest, wh.first_seen(latest.select("video_id").distinct()))
 
 
 @query

@@ -125,27 +125,43 @@ class Warehouse:
     def newest(self) -> DataFrame:
         return gold.newest_time(self.fact_channel_stats)
 
-    def videos_of(self, wanted: DataFrame, on: str) -> DataFrame:
-        """Canonical video rows of the wanted times (``on='ingested_at'``) or videos (``'video_id'``) alone.
+    @cached_property
+    def observed_videos(self) -> DataFrame:
+        """Which video was seen when, under which channel and client: landed rows without their content."""
+        if self.video_snapshots is None:
+            return self.silver_videos.select("client_name", "channel_id", "video_id", "ingested_at")
+        return self.video_snapshots.select("client_name", "channel_id", "video_id",
+                                           parse_instant("ingested_at").alias("ingested_at"))
+
+    def videos_of(self, wanted: DataFrame) -> DataFrame:
+        """Canonical video rows of the wanted times or videos alone.
 
+        ``wanted`` has the columns ``ingested_at``, ``video_id`` or both.
         Cleaning and the move to one client both pick rows within one time
         and video, so all other landed rows are dropped before either of them.
         """
-        if self.video_snapshots is None:
-            videos = self.silver_videos.join(wanted, on, "left_semi")
-        else:
-            value = parse_instant(on) if on == "ingested_at" else F.col(on)
-            keys = wanted.select(F.col(on).alias("__wanted"))
-            videos = silver.silver_videos_with_src(
-                self.video_snapshots.join(keys, value == F.col("__wanted"), "left_semi"))
+        landed = self.silver_videos if self.video_snapshots is None else self.video_snapshots
+        same = F.lit(True)
+        for name in wanted.columns:
+            is_text = name == "ingested_at" and self.video_snapshots is not None
+            same = same & (parse_instant(landed[name]) if is_text else landed[name]).eqNullSafe(F.col(f"__{name}"))
+        videos = landed.join(wanted.select(*[F.col(c).alias(f"__{c}") for c in wanted.columns]), same, "left_semi")
+        if self.video_snapshots is not None:
+            videos = silver.silver_videos_with_src(videos)
         return canonical.canonical_videos(videos, self.channel_owners) if self.rewrite_clients else videos
 
+    def first_seen(self, videos: DataFrame) -> DataFrame:
+        """Rows of the video dimension for some ``video_id`` alone, read from the time each was first seen."""
+        first = self.observed_videos.join(videos, "video_id", "left_semi").groupBy("video_id").agg(
+            F.min(F.struct("ingested_at")).alias("__first"))
+        return gold.dim_video(self.videos_of(first.select("video_id", "__first.ingested_at")))
+
     @cached_property
     def newest_video_facts(self) -> DataFrame:
         """Video facts of the newest snapshot alone."""
         # One row holds the newest time, so broadcasting it is safe.
         newest = F.broadcast(self.newest.select(F.col("__t").alias("ingested_at")))
-        return gold.video_facts(self.videos_of(newest, "ingested_at"), self.dim_client)
+        return gold.video_facts(self.videos_of(newest), self.dim_client)
 
     def compared_video_facts(self, compare: DataFrame) -> DataFrame:
         """Video facts of each client's compared channels at the newest time that any of them has.
@@ -155,16 +171,14 @@ class Warehouse:
         same video and time, so a client may be left without rows at its time. Such
         clients, if there are any, are looked up in the whole history.
         """
-        landed = self.silver_videos if self.video_snapshots is None else \
-            self.video_snapshots.withColumn("ingested_at", parse_instant("ingested_at"))
         names = compare.join(self.dim_client.select("client_id", "client_name"), "client_id")
-        observed = landed.select("client_name", "channel_id", "ingested_at").where(F.col("ingested_at").isNotNull())
+        observed = self.observed_videos.drop("video_id").where(F.col("ingested_at").isNotNull())
         if self.rewrite_clients:
             observed = observed.drop("client_name").join(names, "channel_id")
         else:
             observed = observed.join(names, ["client_name", "channel_id"])
         newest = materialize(observed.groupBy("client_id").agg(F.max("ingested_at").alias("ingested_at")), "newest-videos")
-        at_times = gold.video_facts(self.videos_of(newest.select("ingested_at").distinct(), "ingested_at"), self.dim_client)
+        at_times = gold.video_facts(self.videos_of(newest.select("ingested_at").distinct()), self.dim_client)
         found = materialize(at_times.join(newest, ["client_id", "ingested_at"], "left_semi").join(
             compare, ["client_id", "channel_id"], "left_semi").select(*gold.FACT_VIDEO_COLUMNS), "compared-videos")
         lost = newest.join(found, "client_id", "left_anti").select("client_id")
@@ -250,8 +264,7 @@ class Dashboard:
         if self.warehouse is None:
             return serving.latest_videos(t["fact_video_stats"], t["dim_video"], t["dim_channel"], self.comparison_set)
         videos = self.warehouse.compared_video_facts(materialize(self.comparison_set, "comparison"))
-        wanted = self.warehouse.videos_of(videos.select("video_id").distinct(), "video_id")
-        return serving.describe_videos(videos, gold.dim_video(wanted), t["dim_channel"])
+        return serving.describe_videos(videos, self.warehouse.first_seen(videos.select("video_id").distinct()), t["dim_channel"])
 
     @cached_property
     def gap_to_leader(self) -> DataFrame:
