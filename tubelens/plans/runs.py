@@ -101,9 +101,11 @@ def apply_in_turn(spark: SparkSession, data_dir: str, lake: Lake, envelopes: Dat
     before = [lake.silver("channels").count(), lake.silver("videos").count(),
               lake.silver("channels").agg(F.count_distinct("ingested_at")).first()[0]]
     landed = jobs.new_silver_rows(*jobs.landed_runs(outcomes, watchlists), outcomes, by_run=True)
-    fresh = [(_first_seen(lake, "channels", landed[0], silver.CHANNEL_KEY), silver.CHANNEL_KEY),
-             (_first_seen(lake, "videos", landed[1], silver.VIDEO_KEY), silver.VIDEO_KEY),
-             (_first_seen(lake, "channels", landed[0].where("ingested_at IS NOT NULL"), ["ingested_at"]), ["ingested_at"])]
+    channels, videos = (materialize(rows.select("run_id", *key), "landed-keys")
+                        for rows, key in zip(landed, (silver.CHANNEL_KEY, silver.VIDEO_KEY)))
+    fresh = [(_first_seen(lake, "channels", channels, silver.CHANNEL_KEY), silver.CHANNEL_KEY),
+             (_first_seen(lake, "videos", videos, silver.VIDEO_KEY), silver.VIDEO_KEY),
+             (_first_seen(lake, "channels", channels.where("ingested_at IS NOT NULL"), ["ingested_at"]), ["ingested_at"])]
     failed = set()
     for run in runs:
         own = F.col("run_id") == run
