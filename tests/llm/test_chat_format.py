@@ -35,3 +35,16 @@ def test_neighbours_of_one_role_share_a_message(spark):
 
 def test_empty_table(spark):
     assert format_chats(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+
+
+def test_long_conversation_comes_back(spark):
+    # Made-up turns: runs of one to three turns of a role, with texts of several bytes a character.
+    turns = [(5, i, ("user", "assistant", "assistant", "user", "tool")[i % 5], f"é{i}<|") for i in range(40_000)]
+    df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").repartition(4)
+    row = format_chats(df).select(read_turns(F.col("formatted")).alias("turns"), "formatted", "loss_spans",
+                                  read_learned(F.col("formatted"), F.col("loss_spans")).alias("learned")).first()
+    assert [tuple(t) for t in row["turns"]] == [t[2:] for t in turns]
+    texts = [t for _, _, r, t in turns if r == "assistant"]
+    assert row["learned"] == "".join(texts)
+    data = row["formatted"].encode()
+    assert [data[s["start"]:s["start"] + s["length"]].decode() for s in row["loss_spans"]] == [t.replace("<|", "<\\|") for t in texts]

@@ -5,7 +5,9 @@ neighbours of the same role are merged into one message that keeps the
 texts apart by a mark. Texts and roles are escaped, so that no text can
 forge a mark, and unescaping gives back exactly what went in. Beside the
 formatted string stand the spans that a model learns from: the assistant's
-texts, without any mark.
+texts, without any mark. Spans count UTF-8 bytes, so that reading one does
+not walk over the text before it. No step copies what is done for each
+further turn, so long conversations take little more than their share.
 """
 
 from __future__ import annotations
@@ -22,9 +24,6 @@ NEXT = "<|next|>"
 END = "<|end|>"
 LEARNED_ROLE = "assistant"
 
-_MESSAGES = "array<struct<role:string,texts:array<string>>>"
-_SPANS = "struct<at:int,spans:array<struct<start:int,length:int>>>"
-
 
 def escape(text: Column) -> Column:
     """Put one more backslash between ``<`` and ``|``, so that ``<|`` never occurs."""
@@ -37,17 +36,15 @@ def unescape(text: Column) -> Column:
 
 
 def merge_turns(turns: Column) -> Column:
-    """Merge sorted turns of (turn, role, text) into messages of (role, texts)."""
+    """Merge sorted turns of (turn, role, text), at least one, into messages of (role, texts)."""
 
-    def add(messages: Column, turn: Column) -> Column:
-        last = F.try_element_at(messages, F.lit(-1))
-        joined = F.struct(last["role"].alias("role"), F.concat(last["texts"], F.array(turn["text"])).alias("texts"))
-        fresh = F.struct(turn["role"].alias("role"), F.array(turn["text"]).alias("texts"))
-        return F.when(F.coalesce(last["role"] == turn["role"], F.lit(False)),
-                      F.concat(F.slice(messages, F.lit(1), F.size(messages) - 1), F.array(joined))
-                      ).otherwise(F.concat(messages, F.array(fresh))).cast(_MESSAGES)
+    def role(place: Column) -> Column:
+        return F.get(turns, place)["role"]
 
-    return F.aggregate(turns, F.array().cast(_MESSAGES), add)
+    begins = F.filter(F.sequence(F.lit(0), F.size(turns) - 1), lambda i: ~role(i).eqNullSafe(role(i - 1)))
+    ends = F.concat(F.slice(begins, F.lit(2), F.size(turns)), F.array(F.size(turns)))
+    return F.transform(F.arrays_zip(begins.alias("begin"), ends.alias("end")), lambda m: F.struct(
+        role(m["begin"]).alias("role"), F.slice(turns, m["begin"] + 1, m["end"] - m["begin"])["text"].alias("texts")))
 
 
 def _pieces(message: Column) -> Column:
@@ -64,17 +61,19 @@ def _pieces(message: Column) -> Column:
     return F.concat(F.array(head), F.flatten(texts), F.array(piece(F.lit(END), mark)))
 
 
-def _learned_spans(pieces: Column) -> Column:
-    """Start (from 0) and length, in code points, of every learned piece."""
+def _running_sums(numbers: Column) -> Column:
+    """Sum of each number and all before it: every pass adds the sums twice as far back as the last one."""
+    strides = F.transform(F.sequence(F.lit(0), F.ceil(F.log2(F.size(numbers))).cast("int")), lambda k: F.pow(F.lit(2), k).cast("int"))
+    return F.aggregate(strides, numbers.cast("array<int>"), lambda sums, stride: F.transform(
+        sums, lambda n, i: n + F.coalesce(F.get(sums, i - stride), F.lit(0))).cast("array<int>"))
 
-    def step(done: Column, piece: Column) -> Column:
-        length = F.char_length(piece["text"])
-        span = F.struct(done["at"].alias("start"), length.alias("length"))
-        return F.struct((done["at"] + length).alias("at"),
-                        F.when(piece["learned"], F.concat(done["spans"], F.array(span)))
-                        .otherwise(done["spans"]).alias("spans")).cast(_SPANS)
 
-    return F.aggregate(pieces, F.struct(F.lit(0).alias("at"), F.array().alias("spans")).cast(_SPANS), step)["spans"]
+def _learned_spans(pieces: Column) -> Column:
+    """Start (from 0) and length, in bytes, of every learned piece."""
+    ends = _running_sums(F.transform(pieces, lambda piece: F.octet_length(piece["text"])))
+    learned = F.filter(F.arrays_zip(pieces.alias("piece"), ends.alias("end")), lambda p: p["piece"]["learned"])
+    return F.transform(learned, lambda p: F.struct(
+        (p["end"] - F.octet_length(p["piece"]["text"])).alias("start"), F.octet_length(p["piece"]["text"]).alias("length")))
 
 
 def format_chats(df: DataFrame, conv_id: str = "conv_id", turn: str = "turn", role: str = "role",
@@ -111,8 +110,9 @@ def read_turns(formatted: Column) -> Column:
 
 def read_learned(formatted: Column, spans: Column) -> Column:
     """All text under the loss mask, unescaped and joined without anything between."""
-    return F.array_join(F.transform(spans, lambda s: unescape(
-        formatted.substr(s["start"] + 1, s["length"]))), "")
+    # The array holds the bytes once for all spans.
+    return F.transform(F.array(formatted.cast("binary")), lambda data: F.array_join(F.transform(spans, lambda s: unescape(
+        data.substr(s["start"] + 1, s["length"]).cast("string"))), ""))[0]
 
 
 def chat_digests(conversations: DataFrame) -> DataFrame:
