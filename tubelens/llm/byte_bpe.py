@@ -40,6 +40,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 RANK_FILE = "byte_bpe_50k.tiktoken"
 BLOCK_CHARS = 8_000_000
 WORD_GROUPS = 1024
+# Ids that a task keeps at once. Beyond so many words of one group it starts afresh, and encodes words that return again.
+KNOWN_WORDS = 2_000_000
 
 split_words = regex.compile(PATTERN).findall
 # A single space between two other characters always starts a new word; these are the other spaces.
@@ -153,7 +155,7 @@ def _pack_blocks(batches):
         yield packed()
 
 
-def _encode_words(batches, ranks):
+def _encode_words(batches, ranks, most_known):
     """Encode each distinct word once; rows come sorted by word group."""
     encoding = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     known, group = {}, None
@@ -163,6 +165,8 @@ def _encode_words(batches, ranks):
             if now != group:
                 known, group = {}, now
             words = _unpack(cell)
+            if len(known) > most_known:
+                known = {}
             for word in words:
                 if word not in known:
                     known[word] = np.array(encoding.encode_ordinary(word.decode()), "<i4").tobytes()
@@ -200,6 +204,7 @@ def encode_texts(df: DataFrame, ranks: dict[bytes, int], text: str = "text", kee
     spark = df.sparkSession
     ship_package(spark)
     vocabulary = spark.sparkContext.broadcast(ranks)  # one vocabulary
+    most_known = KNOWN_WORDS
     value = F.col(f"`{text}`")
     rows = df.select(F.struct(*[F.col(f"`{c}`") for c in keep or df.columns]).alias("row"), value.alias("text"))
     row_type = rows.schema["row"].dataType.simpleString()
@@ -207,29 +212,29 @@ def encode_texts(df: DataFrame, ranks: dict[bytes, int], text: str = "text", kee
     docs = rows.mapInArrow(_pack_blocks, "block long, docs binary")
     lists = df.select(value.alias("text")).mapInArrow(_list_words, "block long, word_group int, words binary")
     encoded = (lists.repartition("word_group").sortWithinPartitions("word_group")
-               .mapInArrow(lambda batches: _encode_words(batches, vocabulary.value),
+               .mapInArrow(lambda batches: _encode_words(batches, vocabulary.value, most_known),
                            "block long, word_group int, ids binary"))
     return docs.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(
         _assemble, f"row {row_type}, ids array<int>")
 
 
 def decode_ids(df: DataFrame, ranks: dict[bytes, int], ids: str = "ids") -> DataFrame:
-    """Add ``decoded``, the bytes that the ids stand for; null ids give no bytes."""
+    """Add ``decoded``, the bytes that the ids stand for, in place of any column of that name; null ids give no bytes."""
     ship_package(df.sparkSession)
     tokens = df.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
-    names = df.columns
-    at = names.index(ids)
+    fields = [field for field in df.schema if field.name != "decoded"]
+    names = [field.name for field in fields]
 
     def decode(batches):
         table = tokens.value
         for batch in batches:
-            column = batch.column(at)
+            column = batch.column(ids)
             decoded = [b"".join(map(table.__getitem__, column[i].values.to_numpy().tolist()))
                        if column[i].is_valid else b"" for i in range(batch.num_rows)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())],
+            yield pa.RecordBatch.from_arrays([*map(batch.column, names), pa.array(decoded, pa.binary())],
                                              names=[*names, "decoded"])
 
-    return df.mapInArrow(decode, StructType([*df.schema, StructField("decoded", BinaryType())]))
+    return df.mapInArrow(decode, StructType([*fields, StructField("decoded", BinaryType())]))
 
 
 def token_digests(docs: DataFrame, rank_path: str) -> DataFrame:
