@@ -93,3 +93,9 @@ def test_observations_at_one_instant_follow_the_same_earlier_one(spark):
         .withColumn("ingested_at", F.to_timestamp("t")).drop("t")
     out = video_view_growth(fact).collect()
     assert sorted((r["delta_views"], r["views_per_hour"]) for r in out) == [(20, 5.0), (40, 10.0)]
+
+
+def test_a_new_history_is_written_once(spark, sf_tiny):
+    lake = jobs.new_lake(spark, "test")
+    jobs.seed_silver(spark, sf_tiny, lake)
+    assert lake.silver("videos").count() > 0 and not lake.exists("_staging")
