@@ -87,3 +87,16 @@ def test_call_stream_equals_batch_with_redelivery(spark, sf_tiny, scratch):
     expected = collection.run_counters(spark, sf_tiny)
     assert sorted(rows_of_spark(counters.select(*expected.columns)), key=repr) == \
         sorted(rows_of_spark(expected), key=repr)
+
+
+def test_waiting_files_are_one_batch(spark, sf_tiny, scratch):
+    sources = []
+    for table in ("channel_snapshots", "video_snapshots", "call_envelopes"):
+        _split(f"{sf_tiny}/{table}.parquet", scratch, table, 3)
+        sources.append(f"{scratch}/{table}*.parquet")
+    lake = Lake(spark, os.path.join(scratch, "lake"))
+    run_snapshot_stream(spark, *sources[:2], lake)
+    run_call_stream(spark, sources[2], lake)
+    for stream in ("snapshots", "api_calls"):
+        batches = [n for n in os.listdir(lake.path("_checkpoints", stream, "commits")) if n.isdigit()]
+        assert batches == ["0"], stream

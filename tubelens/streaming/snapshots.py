@@ -16,44 +16,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tubelens.functions import last_per_key
 from tubelens.operators import silver
 from tubelens.plans._query import query
-from tubelens.plans.jobs import new_lake, publish_from_silver
+from tubelens.plans.jobs import merge_landed, new_lake, publish_from_silver
 from tubelens.schemas import CHANNEL_SNAPSHOTS, VIDEO_SNAPSHOTS
 from tubelens.sources.lake import Lake
 
-PICK_ORDER = ["src", "channel_handle"]
-
-
-def _pick(key: list[str]):
-    return lambda df: last_per_key(df, key, PICK_ORDER)
-
 
 def fold_snapshots(lake: Lake):
     """The function that folds a batch of both tables into silver and publishes gold once."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        for table, clean, key in (("channels", silver.clean_channels, silver.CHANNEL_KEY),
-                                  ("videos", silver.clean_videos, silver.VIDEO_KEY)):
+        for table in ("channels", "videos"):
             rows = batch.where(F.col("table") == table).select(f"{table}.*")
             if not rows.isEmpty():
-                lake.merge_silver(table, clean(rows), key, _pick(key))
+                merge_landed(lake, table, rows)
         publish_from_silver(lake)
 
     return run
 
 
 def run_snapshot_stream(spark: SparkSession, channel_source: str, video_source: str,
-                        lake: Lake, files_per_batch: int = 1,
+                        lake: Lake, files_per_batch: int | None = None,
                         available_now: bool = True, interval: str = "4 hours"):
     """Start (and, with ``available_now``, finish) the folding stream.
 
-    Sources are folders or globs of landed Parquet files; a batch takes up
-    to ``files_per_batch`` files of each. The checkpoint lives in the lake,
-    so calling this again resumes where the last call stopped.
+    Sources are folders or globs of landed Parquet files. Every batch ends in
+    a rebuild of gold from the whole history, so a batch takes all files that
+    wait, or up to ``files_per_batch`` of each table. The checkpoint lives in
+    the lake, so calling this again resumes where the last call stopped.
     """
-    sides = [spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    sides = [spark.readStream.schema(schema).options(**limit).parquet(source)
              .select(F.lit(table).alias("table"), F.struct("*").alias(table))
              for table, source, schema in (("channels", channel_source, CHANNEL_SNAPSHOTS),
                                            ("videos", video_source, VIDEO_SNAPSHOTS))]
