@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from tests.compare import rows_of_spark
-from tubelens.functions import last_per_key
+from tubelens.functions import deal_out, last_per_key
 from tubelens.operators import canonical, silver
 from tubelens.schemas import VIDEO_SNAPSHOTS
 
@@ -38,3 +38,13 @@ def test_video_rows_are_dealt_out_once_for_both_picks(spark):
     stepwise = canonical.canonical_videos(silver.silver_videos_with_src(landed), owners)
     assert sorted(rows_of_spark(once), key=repr) == sorted(rows_of_spark(stepwise), key=repr)
     assert {(r["client_name"], r["video_id"], r["view_count"]) for r in once.collect()} == {("b", "v1", 2), ("b", "v2", 4), ("b", "v3", 5)}
+
+
+def test_columns_that_follow_from_others_are_not_moved(spark):
+    # Made-up video row.
+    row = {"client_name": "a", "channel_handle": "@X y", "video_id": "v", "video_duration": "PT1M5S"}
+    cleaned = silver.clean_videos(spark.createDataFrame([tuple(map(row.get, VIDEO_SNAPSHOTS.names))], VIDEO_SNAPSHOTS))
+    dealt = deal_out(cleaned, "video_id")
+    moved = dealt._jdf.queryExecution().analyzed().toString().split("RepartitionByExpression")[1].split("Project [")[1].split("\n")[0]
+    assert "video_duration#" in moved and "video_duration_seconds" not in moved and "src#" not in moved
+    assert dealt.columns == cleaned.columns and dealt.first() == cleaned.first()

@@ -46,6 +46,16 @@ def test_upserts_keep_other_dates_and_rows_without_a_date(spark, lake):
     assert numbers(lake.silver("channels")) == [1, 3, 4, 5, 6]
 
 
+def test_the_row_applied_last_wins_over_stored_and_earlier_ones(spark, lake):
+    day = "2026-01-01 00:00:00"
+    lake.upsert_silver("channels", batch(spark, ("a", "x", day, 9), ("a", "y", day, 8), ("a", "z", None, 7)), KEY)
+    new = batch(spark, ("a", "x", day, 2), ("a", "x", day, 1), ("a", "z", None, 4)).withColumn("at", F.when(F.col("n") != 4, -F.col("n")))
+    for _ in range(2):
+        lake.upsert_silver("channels", new, KEY, ["n"], "at")
+        assert numbers(lake.silver("channels")) == [1, 4, 8]
+        assert lake.silver("channels").columns == [*KEY, "n"]
+
+
 def test_landing_a_run_again_without_videos_removes_them(spark, lake):
     rows = spark.createDataFrame([("r1", "a", 1, 1), ("r2", "a", 1, 2)], "run_id string, client_name string, src int, n int")
     lake.land_bronze(rows, rows, ["r1", "r2"])

@@ -15,6 +15,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tubelens.functions import parse_instant
 from tubelens.operators import silver, telemetry
 from tubelens.plans import jobs
 from tubelens.plans._query import query
@@ -100,9 +101,9 @@ def apply_in_turn(spark: SparkSession, data_dir: str, lake: Lake, envelopes: Dat
     stored = {r["run_id"] for r in lake.read("telemetry", "pipeline_runs").select("run_id").collect()}
     before = [lake.silver("channels").count(), lake.silver("videos").count(),
               lake.silver("channels").agg(F.count_distinct("ingested_at")).first()[0]]
-    landed = jobs.new_silver_rows(*jobs.landed_runs(outcomes, watchlists), outcomes, by_run=True)
-    channels, videos = (materialize(rows.select("run_id", *key), "landed-keys")
-                        for rows, key in zip(landed, (silver.CHANNEL_KEY, silver.VIDEO_KEY)))
+    channels, videos = (materialize(rows.select("run_id", *key[:-1], parse_instant("ingested_at").alias("ingested_at"))
+                                    .distinct(), "landed-keys")
+                        for rows, key in zip(jobs.landed_runs(outcomes, watchlists), (silver.CHANNEL_KEY, silver.VIDEO_KEY)))
     fresh = [(_first_seen(lake, "channels", channels, silver.CHANNEL_KEY), silver.CHANNEL_KEY),
              (_first_seen(lake, "videos", videos, silver.VIDEO_KEY), silver.VIDEO_KEY),
              (_first_seen(lake, "channels", channels.where("ingested_at IS NOT NULL"), ["ingested_at"]), ["ingested_at"])]
