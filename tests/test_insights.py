@@ -112,3 +112,12 @@ def test_views_are_served_with_videos_and_history(spark, sf_tiny):
     tops = served["top_videos"].collect()
     assert tops and {(r["view_id"], r["channel_id"]) for r in tops} <= channels
     assert all(r["video_rank"] <= 10 for r in tops)
+
+
+def test_views_need_no_whole_video_history(spark, sf_tiny):
+    warehouse = Warehouse.from_dir(spark, sf_tiny)
+    saved = read_table(spark, sf_tiny, "saved_views")
+    served = I.serve_views(Dashboard.from_warehouse(warehouse), saved)["latest_videos"].collect()
+    assert "canonical_videos" not in vars(warehouse)
+    from_gold = I.serve_views(Dashboard(warehouse.gold_tables()), saved)["latest_videos"].collect()
+    assert served and sorted(served, key=repr) == sorted(from_gold, key=repr)
