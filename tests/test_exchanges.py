@@ -48,3 +48,12 @@ def test_columns_that_follow_from_others_are_not_moved(spark):
     moved = dealt._jdf.queryExecution().analyzed().toString().split("RepartitionByExpression")[1].split("Project [")[1].split("\n")[0]
     assert "video_duration#" in moved and "video_duration_seconds" not in moved and "src#" not in moved
     assert dealt.columns == cleaned.columns and dealt.first() == cleaned.first()
+
+
+def test_rows_are_sorted_before_they_are_moved(spark):
+    rows = spark.range(20).selectExpr("CAST(id % 3 AS STRING) AS video_id", "id AS n")
+    picked = last_per_key(deal_out(rows, "video_id"), ["video_id"], ["n"])
+    assert exchanges(picked) == 1
+    below = picked._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")[1]
+    assert "Sort [video_id" in below
+    assert sorted(map(tuple, picked.collect())) == [("0", 18), ("1", 19), ("2", 17)]
