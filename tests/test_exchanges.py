@@ -7,7 +7,9 @@ import re
 from tests.compare import rows_of_spark
 from tubelens.functions import deal_out, last_per_key
 from tubelens.operators import canonical, silver
+from tubelens.plans.jobs import merge_landed
 from tubelens.schemas import VIDEO_SNAPSHOTS
+from tubelens.sources.lake import Lake
 
 
 def exchanges(df) -> int:
@@ -57,3 +59,14 @@ def test_rows_are_sorted_before_they_are_moved(spark):
     below = picked._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")[1]
     assert "Sort [video_id" in below
     assert sorted(map(tuple, picked.collect())) == [("0", 18), ("1", 19), ("2", 17)]
+
+
+def test_what_clients_saw_of_a_video_is_stored_together(spark, tmp_path):
+    # Made-up video rows: each of twelve clients saw the same two videos.
+    seen = [{"client_name": f"c{i}", "channel_id": "ch", "channel_handle": "@x", "video_id": video,
+             "ingested_at": "2026-03-01T00:00:00+00:00"} for i in range(12) for video in ("v1", "v2")]
+    lake = Lake(spark, str(tmp_path))
+    merge_landed(lake, "videos", spark.createDataFrame([tuple(map(row.get, VIDEO_SNAPSHOTS.names)) for row in seen], VIDEO_SNAPSHOTS))
+    stored = lake.read("silver", "videos").selectExpr("video_id", "client_name", "_metadata.file_path AS file").collect()
+    assert len(stored) == len({(r["video_id"], r["client_name"]) for r in stored}) == 24
+    assert len({(r["video_id"], r["file"]) for r in stored}) == 2
