@@ -7,7 +7,7 @@ import re
 from tests.compare import rows_of_spark
 from tubelens.functions import deal_out, last_per_key
 from tubelens.operators import canonical, silver
-from tubelens.plans.jobs import merge_landed
+from tubelens.plans.jobs import mark_videos, merge_landed
 from tubelens.schemas import VIDEO_SNAPSHOTS
 from tubelens.sources.lake import Lake
 
@@ -70,3 +70,26 @@ def test_what_clients_saw_of_a_video_is_stored_together(spark, tmp_path):
     stored = lake.read("silver", "videos").selectExpr("video_id", "client_name", "_metadata.file_path AS file").collect()
     assert len(stored) == len({(r["video_id"], r["client_name"]) for r in stored}) == 24
     assert len({(r["video_id"], r["file"]) for r in stored}) == 2
+
+
+def test_a_stored_history_moves_to_its_channels_clients_in_place(spark, tmp_path):
+    # Made-up videos: c1 is followed by two clients, who landed different rows of one time; nobody's channel rows have c2.
+    seen = [("a", "c1", "@x", "v1", "1"), ("b", "c1", "@x", "v1", "2"), ("a", "c1", "@y", "v2", "3"), ("a", "c2", "@z", "v3", "4"),
+            ("b", "c2", "@z", "v3", "5")]
+    names = ["client_name", "channel_id", "channel_handle", "video_id", "view_count"]
+    landed = [spark.createDataFrame([tuple({**dict(zip(names, row)), "ingested_at": at}.get(field) for field in VIDEO_SNAPSHOTS.names)
+                                     for row in rows for at in ("2026-03-01T00:00:00+00:00", "2026-03-02T00:00:00+00:00", "no time")],
+                                    VIDEO_SNAPSHOTS) for rows in (seen[1:], seen[:1])]
+    lake = Lake(spark, str(tmp_path))
+    for rows in landed:  # what comes later can change which row of a day is kept
+        merge_landed(lake, "videos", rows)
+    lake.upsert_silver("videos", silver.clean_videos(landed[1]), silver.VIDEO_KEY, silver.PICK_ORDER, mark=mark_videos)
+    stored = lake.silver("videos")
+    for client in ("a", "b"):
+        owners = spark.createDataFrame([("c1", client, True)], "channel_id string, client_name string, is_owner boolean").hint("broadcast")
+        moved = canonical.chosen_videos(stored, owners)
+        assert exchanges(moved) == 0
+        assert {(r["client_name"], r["video_id"], r["view_count"]) for r in moved.collect()} == {
+            (client, "v1", 2), (client, "v2", 3), ("a", "v3", 4), ("b", "v3", 5)}
+        picked = canonical.canonical_videos(stored.drop(canonical.CHOSEN), owners)
+        assert sorted(rows_of_spark(moved), key=repr) == sorted(rows_of_spark(picked), key=repr)

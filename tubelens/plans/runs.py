@@ -10,18 +10,16 @@ would, and a run that fails doesn't keep later ones from going on.
 from __future__ import annotations
 
 import logging
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tubelens.functions import parse_instant
-from tubelens.operators import silver, telemetry
+from tubelens.operators import telemetry
 from tubelens.plans import jobs
 from tubelens.plans._query import query
 from tubelens.session import materialize
 from tubelens.sources import watchlists as wl
-from tubelens.sources.lake import SNAPSHOT_DATE, Lake, same_key
+from tubelens.sources.lake import Lake
 from tubelens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -68,30 +66,17 @@ def collect(spark: SparkSession, data_dir: str, lake: Lake, envelopes: DataFrame
         raise error
 
 
-def _first_seen(lake: Lake, table: str, rows: DataFrame, key: list[str]) -> DataFrame:
-    """Keys of landed rows that the stored history lacks, with each run that has them.
-
-    Only the snapshot dates of these rows are looked at.
-    """
-    keys = rows.select("run_id", *key).distinct().withColumn(SNAPSHOT_DATE, F.to_date("ingested_at"))
-    stored = lake.same_dates(table, keys).select(*key)
-    return materialize(keys.join(stored, same_key(keys, stored, key), "left_anti").drop(SNAPSHOT_DATE), f"new-{table}")
-
-
-def _growth(fresh: DataFrame, key: list[str], runs: list[str]) -> list[int]:
-    """How many keys of the history each of the runs was first to bring, added up run by run."""
-    places = F.create_map(*[F.lit(x) for place, run in enumerate(runs) for x in (run, place)])
-    first = fresh.where(F.col("run_id").isin(runs)).groupBy(*key).agg(F.min(places[F.col("run_id")]).alias("place"))
-    counts = {r["place"]: r["count"] for r in first.groupBy("place").count().collect()}  # one row a run
-    return list(accumulate(counts.get(place, 0) for place in range(len(runs))))
+def _history_size(lake: Lake) -> tuple[int, int, int]:
+    """Rows of both histories and distinct times of the channel history; row counts stand in the files' footers."""
+    channels = lake.silver("channels")
+    return channels.count(), lake.silver("videos").count(), channels.select("ingested_at").where(
+        "ingested_at IS NOT NULL").distinct().count()
 
 
 def apply_in_turn(spark: SparkSession, data_dir: str, lake: Lake, envelopes: DataFrame, watchlists: DataFrame) -> DataFrame:
     """Apply every run of the API calls to the lake in the order of their last calls.
 
-    One row per run, with the size of the stored history after it. Sizes
-    come from the first run that brings each key and running sums, so the
-    history isn't counted anew for every run.
+    One row per run, with the size of the stored history after it.
     """
     outcomes = materialize(jobs.collection.call_outcomes(envelopes), "outcomes")
     runs = [r["run_id"] for r in outcomes.groupBy("run_id").agg(F.max("called_at").alias("last")).orderBy(
@@ -99,33 +84,19 @@ def apply_in_turn(spark: SparkSession, data_dir: str, lake: Lake, envelopes: Dat
     if not runs:
         return spark.createDataFrame([], RUN_SUMMARY)
     stored = {r["run_id"] for r in lake.read("telemetry", "pipeline_runs").select("run_id").collect()}
-    before = [lake.silver("channels").count(), lake.silver("videos").count(),
-              lake.silver("channels").agg(F.count_distinct("ingested_at")).first()[0]]
-    channels, videos = (materialize(rows.select("run_id", *key[:-1], parse_instant("ingested_at").alias("ingested_at"))
-                                    .distinct(), "landed-keys")
-                        for rows, key in zip(jobs.landed_runs(outcomes, watchlists), (silver.CHANNEL_KEY, silver.VIDEO_KEY)))
-    fresh = [(_first_seen(lake, "channels", channels, silver.CHANNEL_KEY), silver.CHANNEL_KEY),
-             (_first_seen(lake, "videos", videos, silver.VIDEO_KEY), silver.VIDEO_KEY),
-             (_first_seen(lake, "channels", channels.where("ingested_at IS NOT NULL"), ["ingested_at"]), ["ingested_at"])]
-    failed = set()
+    sizes = {}
     for run in runs:
         own = F.col("run_id") == run
         try:
             collect(spark, data_dir, lake, envelopes.where(own), outcomes.where(own), watchlists)
         except Exception:
             log.exception("run %s stopped; later runs go on", run)
-            failed.add(run)
-    done = [run for run in runs if run not in failed]
-    sizes = [[size, *(size + n for n in _growth(rows, key, done))] if done else [size]
-             for size, (rows, key) in zip(before, fresh)]
+        sizes[run] = _history_size(lake)
     statuses = dict(lake.read("telemetry", "pipeline_runs").where(F.col("run_id").isin(runs)).select("run_id", "status").collect())
     rows_of = [dict(lake.read("bronze", table).groupBy("run_id").count().collect()) if lake.exists("bronze", table) else {}
                for table in ("channels", "videos")]
-    summary, applied = [], 0
-    for sequence, run in enumerate(runs, 1):
-        applied += run not in failed
-        summary.append((run, sequence, statuses.get(run, "error"), *(rows.get(run, 0) for rows in rows_of),
-                        *(size[applied] for size in sizes), len(stored.union(runs[:sequence]))))
+    summary = [(run, sequence, statuses.get(run, "error"), *(rows.get(run, 0) for rows in rows_of), *sizes[run],
+                len(stored.union(runs[:sequence]))) for sequence, run in enumerate(runs, 1)]
     return spark.createDataFrame(summary, RUN_SUMMARY)
 
 
